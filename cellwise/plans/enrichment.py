@@ -128,3 +128,138 @@ w AS (SELECT lng, lat, wthr_date, avg_tmpr_c, {_W_CELL} AS w_geohash FROM weathe
 SELECT w.lng, w.lat, w.wthr_date, w.avg_tmpr_c, w.w_geohash, h.Id, h.h_geohash
 FROM w LEFT JOIN h ON w.w_geohash = h.h_geohash
 """
+
+
+# ------------------------------------------------- queries on enrichment cells
+# Precision-4 cells number at most 32^4 = 1,048,576, so a distinct-cell list
+# or a per-cell count table has a proven size bound and may be broadcast.
+
+def _repaired_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hotel_cells(tables.hotels(spark, tables_dir), tables.gazetteer(spark, tables_dir))
+
+
+def weather_with_hotels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather rows whose cell holds at least one (repaired) hotel, each row once."""
+    w = weather_cells(tables.weather(spark, tables_dir))
+    cells = _repaired_cells(spark, tables_dir).select(F.col("h_geohash").alias("__cell")).distinct()
+    return w.join(F.broadcast(cells), w["w_geohash"] == cells["__cell"], "left_semi")
+
+
+WEATHER_WITH_HOTELS_SQL = f"""
+SELECT {', '.join(WEATHER_COLUMNS)}, w_geohash FROM (SELECT *, {_W_CELL} AS w_geohash FROM weather) w
+WHERE w_geohash IN (SELECT h_geohash FROM ({REPAIRED_HOTELS_SQL}))
+"""
+
+
+def hotels_without_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repaired hotel rows whose cell holds no weather observation."""
+    h = _repaired_cells(spark, tables_dir)
+    cells = weather_cells(tables.weather(spark, tables_dir).select("lat", "lng")) \
+        .select(F.col("w_geohash").alias("__cell")).where(F.col("__cell").isNotNull()).distinct()
+    return (h.join(F.broadcast(cells), h["h_geohash"] == cells["__cell"], "left_anti")
+            .select("Id", "Latitude", "Longitude", "h_geohash"))
+
+
+HOTELS_WITHOUT_WEATHER_SQL = f"""
+SELECT Id, Latitude, Longitude, h_geohash FROM ({REPAIRED_HOTELS_SQL}) h
+WHERE NOT EXISTS (SELECT 1 FROM weather w WHERE {_W_CELL} = h.h_geohash)
+"""
+
+
+def hotels_per_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hotel rows and distinct ids per repaired 4-character cell."""
+    h = _repaired_cells(spark, tables_dir)
+    return h.groupBy("h_geohash").agg(F.count(F.lit(1)).alias("hotel_rows"),
+                                      F.count_distinct("Id").alias("distinct_ids"))
+
+
+HOTELS_PER_CELL_SQL = f"""
+SELECT h_geohash, count(*) AS hotel_rows, count(DISTINCT Id) AS distinct_ids
+FROM ({REPAIRED_HOTELS_SQL}) GROUP BY h_geohash
+"""
+
+
+def join_fanout_by_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per weather cell: weather rows, hotel rows and the enrichment rows they produce."""
+    w = weather_cells(tables.weather(spark, tables_dir).select("lat", "lng"))
+    wc = w.where(F.col("w_geohash").isNotNull()).groupBy(F.col("w_geohash").alias("cell")) \
+        .agg(F.count(F.lit(1)).alias("weather_rows"))
+    hc = _repaired_cells(spark, tables_dir).groupBy(F.col("h_geohash").alias("cell")) \
+        .agg(F.count(F.lit(1)).alias("hotel_rows"))
+    out = wc.join(F.broadcast(hc), "cell", "left").fillna(0, ["hotel_rows"])
+    return out.select("cell", "weather_rows", "hotel_rows",
+                      (F.col("weather_rows") * F.greatest(F.col("hotel_rows"), F.lit(1))).alias("output_rows"))
+
+
+JOIN_FANOUT_BY_CELL_SQL = f"""
+WITH wc AS (SELECT {_W_CELL} AS cell, count(*) AS weather_rows FROM weather GROUP BY 1),
+hc AS (SELECT h_geohash AS cell, count(*) AS hotel_rows FROM ({REPAIRED_HOTELS_SQL}) GROUP BY 1)
+SELECT wc.cell, weather_rows, coalesce(hotel_rows, 0) AS hotel_rows,
+       weather_rows * greatest(coalesce(hotel_rows, 0), 1) AS output_rows
+FROM wc LEFT JOIN hc ON wc.cell = hc.cell WHERE wc.cell IS NOT NULL
+"""
+
+
+def hotel_daily_weather(spark: SparkSession, tables_dir: str,
+                        broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+    """One row per (distinct repaired hotel row, day with weather in its cell).
+
+    Weather is first reduced to one row per (cell, day) with counts and
+    sums, so the join pairs hotels with days, not with every observation.
+    """
+    from cellwise.plans.weather_queries import clean
+
+    w = weather_cells(tables.weather(spark, tables_dir))
+    per_day = w.where(F.col("w_geohash").isNotNull()).groupBy("w_geohash", "year", "month", "day").agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.avg(clean("avg_tmpr_c")).alias("avg_tmpr_c"), F.avg(clean("avg_tmpr_f")).alias("avg_tmpr_f"))
+    raw = tables.hotels(spark, tables_dir)
+    h = hotel_cells(raw, tables.gazetteer(spark, tables_dir)).distinct()
+    joined = join_on_cell(per_day, h, "w_geohash", "h_geohash", how="inner",
+                          broadcast_limit=broadcast_limit,
+                          right_bytes=hotel_side_bytes(raw) if broadcast_limit > 0 else None)
+    return joined.select("Id", "Name", "Latitude", "Longitude", "h_geohash", "year", "month", "day",
+                         "observations", "avg_tmpr_c", "avg_tmpr_f")
+
+
+def _nan_null(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+HOTEL_DAILY_WEATHER_SQL = f"""
+WITH h AS (SELECT DISTINCT * FROM ({REPAIRED_HOTELS_SQL})),
+d AS (SELECT {_W_CELL} AS cell, year, month, day, count(*) AS observations,
+             avg({_nan_null('avg_tmpr_c')}) AS avg_tmpr_c, avg({_nan_null('avg_tmpr_f')}) AS avg_tmpr_f
+      FROM weather GROUP BY ALL)
+SELECT h.Id, h.Name, h.Latitude, h.Longitude, h.h_geohash, d.year, d.month, d.day, d.observations,
+       d.avg_tmpr_c, d.avg_tmpr_f
+FROM d JOIN h ON d.cell = h.h_geohash
+"""
+
+
+def hotel_monthly_weather(spark: SparkSession, tables_dir: str,
+                          broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+    """Per (hotel Id, cell, month): days observed and Celsius extremes and mean."""
+    from cellwise.plans.weather_queries import clean
+
+    w = weather_cells(tables.weather(spark, tables_dir)).withColumn("__v", clean("avg_tmpr_c"))
+    per_month = w.where(F.col("w_geohash").isNotNull()).groupBy("w_geohash", "year", "month").agg(
+        F.count_distinct("day").alias("days"), F.min("__v").alias("min_tmpr_c"),
+        F.max("__v").alias("max_tmpr_c"), F.avg("__v").alias("avg_tmpr_c"))
+    raw = tables.hotels(spark, tables_dir)
+    h = hotel_cells(raw, tables.gazetteer(spark, tables_dir)).select("Id", "h_geohash").distinct()
+    joined = join_on_cell(per_month, h, "w_geohash", "h_geohash", how="inner",
+                          broadcast_limit=broadcast_limit,
+                          right_bytes=hotel_side_bytes(raw) if broadcast_limit > 0 else None)
+    return joined.select("Id", "h_geohash", "year", "month", "days", "min_tmpr_c", "max_tmpr_c", "avg_tmpr_c")
+
+
+HOTEL_MONTHLY_WEATHER_SQL = f"""
+WITH h AS (SELECT DISTINCT Id, h_geohash FROM ({REPAIRED_HOTELS_SQL})),
+m AS (SELECT {_W_CELL} AS cell, year, month, count(DISTINCT day) AS days,
+             min({_nan_null('avg_tmpr_c')}) AS min_tmpr_c, max({_nan_null('avg_tmpr_c')}) AS max_tmpr_c,
+             avg({_nan_null('avg_tmpr_c')}) AS avg_tmpr_c
+      FROM weather GROUP BY ALL)
+SELECT h.Id, h.h_geohash, m.year, m.month, m.days, m.min_tmpr_c, m.max_tmpr_c, m.avg_tmpr_c
+FROM m JOIN h ON m.cell = h.h_geohash
+"""

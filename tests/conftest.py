@@ -12,8 +12,9 @@ import os
 import tempfile
 from collections import Counter
 
+import datetime as dt
+
 import duckdb
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
@@ -74,37 +75,31 @@ def _norm(v):
         if math.isinf(v):
             return v
         return float(f"{v:.9g}")
-    if isinstance(v, pd.Timestamp):
-        ts = v if v.tzinfo is not None else v.tz_localize("UTC")
-        return ts.value // 1000
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, dt.datetime):
+        ts = v if v.tzinfo is not None else v.replace(tzinfo=dt.timezone.utc)
+        return round(ts.timestamp() * 1_000_000)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, bool):
-        return v
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
     return v
 
 
-def rows_of(pdf: pd.DataFrame) -> Counter:
+def rows_of(records) -> Counter:
     out = Counter()
-    for rec in pdf.itertuples(index=False, name=None):
+    for rec in records:
         out[tuple(_norm(v) for v in rec)] += 1
     return out
 
 
-def assert_same_rows(spark_df, duck_pdf: pd.DataFrame, columns=None):
-    sp = spark_df.toPandas()
-    if columns is None:
-        columns = list(sp.columns)
-    assert list(sp.columns) == list(columns)
-    duck_pdf = duck_pdf[list(columns)]
-    a, b = rows_of(sp), rows_of(duck_pdf)
+def assert_same_rows(spark_df, duck_rel, columns=None):
+    """Same multiset of rows (floats to 9 significant digits; NaN and null kept apart)."""
+    got = spark_df.collect()
+    names = list(spark_df.columns)
+    if columns is not None:
+        assert names == list(columns)
+    duck_cols = list(duck_rel.columns)
+    idx = [duck_cols.index(c) for c in names]
+    expected = [tuple(r[i] for i in idx) for r in duck_rel.fetchall()]
+    a, b = rows_of(got), rows_of(expected)
     if a != b:
         only_spark = list((a - b).items())[:5]
         only_duck = list((b - a).items())[:5]

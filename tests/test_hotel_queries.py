@@ -39,4 +39,4 @@ CASES = [
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_matches_sql(spark, small_dir, odd_dir, fn, sql, which):
     d = small_dir if which == "small" else odd_dir
-    assert_same_rows(fn(spark, d), duck_for(d).sql(sql).df())
+    assert_same_rows(fn(spark, d), duck_for(d).sql(sql))
