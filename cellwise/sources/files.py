@@ -125,6 +125,14 @@ def write_csv_by(df: DataFrame, path: str, column: str) -> int:
     return int(obs.get["rows"])
 
 
+def write_parquet_by(df: DataFrame, path: str, column: str) -> int:
+    """Write Parquet under one ``column=value`` folder per value; replace ``path``."""
+    obs = Observation(f"rows_{uuid.uuid4().hex}")
+    (df.observe(obs, F.count(F.lit(1)).alias("rows"))
+       .write.mode("overwrite").partitionBy(column).parquet(path))
+    return int(obs.get["rows"])
+
+
 def write_by_day(df: DataFrame, path: str) -> int:
     """Write Parquet in year=/month=/day= folders, replacing only the days present.
 
