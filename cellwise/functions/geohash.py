@@ -85,11 +85,23 @@ def geohash(lat: Column | str, lng: Column | str, precision: int = 4) -> Column:
     return _encode(axis_index(lo, 360.0, lng_bits), axis_index(la, 180.0, lat_bits), precision)
 
 
+def has_position(lat: Column, lng: Column) -> Column:
+    """Both axes non-null and not NaN: exactly the rows whose geohash is not null."""
+    return lat.isNotNull() & lng.isNotNull() & ~F.isnan(lat) & ~F.isnan(lng)
+
+
 def with_geohash(df: DataFrame, out: str, lat: str | Column, lng: str | Column,
-                 precision: int = 4) -> DataFrame:
-    """Append column ``out`` holding the geohash of each row's (lat, lng)."""
+                 precision: int = 4, drop_null: bool = False) -> DataFrame:
+    """Append column ``out`` holding the geohash of each row's (lat, lng).
+
+    ``drop_null`` leaves out rows without a position.  Filter this way rather
+    than on ``out``: a filter on the hash column would be pushed below the
+    projection with the whole hash expression inlined into it.
+    """
     la = F.col(lat) if isinstance(lat, str) else lat
     lo = F.col(lng) if isinstance(lng, str) else lng
+    if drop_null:
+        df = df.where(has_position(la, lo))
     lng_bits, lat_bits = axis_bits(precision)
     i_lng, i_lat = f"__{out}_lng_idx", f"__{out}_lat_idx"
     staged = df.withColumns({i_lng: axis_index(lo, 360.0, lng_bits),
@@ -99,22 +111,43 @@ def with_geohash(df: DataFrame, out: str, lat: str | Column, lng: str | Column,
     return staged.withColumn(out, hashed).drop(i_lng, i_lat)
 
 
-def decode_columns(cell: Column | str, precision: int) -> tuple[Column, Column]:
-    """Column expressions for the (longitude, latitude) indices of a cell text."""
+# Digits of Spark's conv() in base 32, position for position with ALPHABET.
+_CONV_DIGITS = "0123456789abcdefghijklmnopqrstuv"
+
+
+def cell_code(cell: Column | str) -> Column:
+    """The 5p-bit integer a geohash text spells (null for null text)."""
     c = F.col(cell) if isinstance(cell, str) else cell
+    return F.conv(F.translate(c, ALPHABET, _CONV_DIGITS), 32, 10).cast("long")
+
+
+def decode_columns(code: Column, precision: int) -> tuple[Column, Column]:
+    """(longitude index, latitude index) expressions from a cell's integer ``code``.
+
+    Pass a column reference for ``code`` (see :func:`with_cell_indices`): it
+    is read once per bit.
+    """
     layout = _bit_layout(precision)
-    lng_idx = F.lit(0).cast("long")
-    lat_idx = F.lit(0).cast("long")
-    for ci in range(precision):
-        v = (F.instr(F.lit(ALPHABET), F.substr(c, F.lit(ci + 1), F.lit(1))) - 1).cast("long")
-        for t in range(5):
-            axis, k = layout[5 * ci + t]
-            bit = F.shiftleft(F.shiftright(v, 4 - t).bitwiseAND(F.lit(1)), k)
-            if axis == "lng":
-                lng_idx = lng_idx + bit
-            else:
-                lat_idx = lat_idx + bit
-    return lng_idx, lat_idx
+    n = 5 * precision
+    lng_terms, lat_terms = [], []
+    for i, (axis, k) in enumerate(layout):
+        bit = F.shiftleft(F.shiftright(code, n - 1 - i).bitwiseAND(F.lit(1)), k)
+        (lng_terms if axis == "lng" else lat_terms).append(bit)
+
+    def total(terms: list[Column]) -> Column:
+        out = terms[0]
+        for t in terms[1:]:
+            out = out.bitwiseOR(t)
+        return out
+
+    return total(lng_terms), total(lat_terms)
+
+
+def with_cell_indices(df: DataFrame, cell: str, lng_out: str, lat_out: str, precision: int) -> DataFrame:
+    """Append the longitude and latitude indices of each cell text."""
+    staged = df.withColumn("__code", cell_code(cell))
+    lng_idx, lat_idx = decode_columns(F.col("__code"), precision)
+    return staged.withColumns({lng_out: lng_idx, lat_out: lat_idx}).drop("__code")
 
 
 def encode_indices(lng_idx: Column, lat_idx: Column, precision: int) -> Column:
@@ -126,8 +159,7 @@ def with_cell_bounds(df: DataFrame, cell: str, precision: int = 4) -> DataFrame:
     """Append min/max/centre latitude and longitude of each cell text."""
     lng_bits, lat_bits = axis_bits(precision)
     lng_w, lat_w = 360.0 / (1 << lng_bits), 180.0 / (1 << lat_bits)
-    lng_idx, lat_idx = decode_columns(cell, precision)
-    staged = df.withColumns({"__lng_idx": lng_idx, "__lat_idx": lat_idx})
+    staged = with_cell_indices(df, cell, "__lng_idx", "__lat_idx", precision)
     return (staged.withColumns({
         "min_lat": F.col("__lat_idx") * lat_w - 90.0,
         "max_lat": (F.col("__lat_idx") + 1) * lat_w - 90.0,
@@ -139,29 +171,32 @@ def with_cell_bounds(df: DataFrame, cell: str, precision: int = 4) -> DataFrame:
     }).drop("__lng_idx", "__lat_idx"))
 
 
-def with_neighbor_cells(df: DataFrame, cell: str, out: str, precision: int = 4) -> DataFrame:
-    """Append ``out``: array of the up to eight cells touching ``cell``.
+def explode_neighbors(df: DataFrame, cell: str, out: str, precision: int = 4,
+                      include_self: bool = False) -> DataFrame:
+    """One row per (input row, cell touching ``cell``) with the touching cell in ``out``.
 
-    Longitude wraps around at 180 degrees; there are no cells beyond the top
-    or bottom row.  A cell is never its own neighbour, and at precisions where
-    the grid is narrower than three columns duplicates are removed.  The two
-    axis indices are decoded once into staging columns.
+    Longitude wraps around at 180 degrees and there are no cells beyond the
+    top or bottom row.  Every precision has at least 4 rows and 8 columns, so
+    the eight offsets always name distinct cells.  With ``include_self`` the
+    row's own cell is listed too.
+    Rows with a null cell produce no rows.  The offsets are exploded into
+    rows before encoding, so each output row encodes one cell.
     """
     lng_bits, lat_bits = axis_bits(precision)
     n_lng, n_lat = 1 << lng_bits, 1 << lat_bits
-    lng_idx, lat_idx = decode_columns(cell, precision)
-    staged = df.withColumns({"__nb_lng": lng_idx, "__nb_lat": lat_idx})
-    around = []
-    for dlat in (-1, 0, 1):
-        for dlng in (-1, 0, 1):
-            if dlat == 0 and dlng == 0:
-                continue
-            nlat = F.col("__nb_lat") + dlat
-            nlng = F.pmod(F.col("__nb_lng") + dlng, F.lit(n_lng))
-            around.append(F.when((nlat >= 0) & (nlat < n_lat),
-                                 encode_indices(nlng, nlat, precision)))
-    arr = F.array_remove(F.array_compact(F.array_distinct(F.array(*around))), F.col(cell))
-    return staged.withColumn(out, F.when(F.col(cell).isNotNull(), arr)).drop("__nb_lng", "__nb_lat")
+    offsets = [(dy, dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1) if include_self or (dy, dx) != (0, 0)]
+    offset_array = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy, dx in offsets])
+    # A null cell decodes to null indices and fails the row-range test below;
+    # that test reads the exploded offsets, so it stays above the generator
+    # instead of being pushed down with the decode expressions inlined.
+    staged = (with_cell_indices(df, cell, "__nb_lng", "__nb_lat", precision)
+              .withColumn("__nb_off", F.explode(offset_array)))
+    moved = staged.withColumns({
+        "__nb_lat2": F.col("__nb_lat") + F.col("__nb_off.dy"),
+        "__nb_lng2": F.pmod(F.col("__nb_lng") + F.col("__nb_off.dx"), F.lit(n_lng)),
+    }).where((F.col("__nb_lat2") >= 0) & (F.col("__nb_lat2") < n_lat))
+    encoded = moved.withColumn(out, encode_indices(F.col("__nb_lng2"), F.col("__nb_lat2"), precision))
+    return encoded.drop("__nb_lng", "__nb_lat", "__nb_off", "__nb_lat2", "__nb_lng2")
 
 
 def geohash_sql(lat: str, lng: str, precision: int = 4) -> str:

@@ -60,9 +60,10 @@ def cell_salts(left: DataFrame, right: DataFrame, left_cell: str, right_cell: st
     The salt count is ``ceil(left_rows * right_rows / rows_per_task)``,
     capped at the number of left rows of the cell.
     """
-    lstats = (left.where(F.col(left_cell).isNotNull()).groupBy(F.col(left_cell).alias("__salt_cell"))
+    # Null cells drop out at the inner join below (null never equals null).
+    lstats = (left.groupBy(F.col(left_cell).alias("__salt_cell"))
               .agg(F.count(F.lit(1)).alias("__l_rows")))
-    rstats = (right.where(F.col(right_cell).isNotNull()).groupBy(F.col(right_cell).alias("__salt_cell"))
+    rstats = (right.groupBy(F.col(right_cell).alias("__salt_cell"))
               .agg(F.count(F.lit(1)).alias("__r_rows")))
     work = F.col("__l_rows") * F.col("__r_rows")
     salts = F.least(F.col("__l_rows"), F.ceil(work / F.lit(rows_per_task))).cast("int")

@@ -26,9 +26,9 @@ _REPAIR_EXTRA_BYTES = 8 + 8 + 4 + 16
 ENRICHED_COLUMNS = [*WEATHER_COLUMNS, "w_geohash", *HOTEL_COLUMNS, "h_geohash"]
 
 
-def weather_cells(weather: DataFrame, precision: int = 4) -> DataFrame:
-    """Weather rows with their cell in ``w_geohash``."""
-    return with_geohash(weather, "w_geohash", "lat", "lng", precision)
+def weather_cells(weather: DataFrame, precision: int = 4, drop_null: bool = False) -> DataFrame:
+    """Weather rows with their cell in ``w_geohash`` (``drop_null``: only rows with a position)."""
+    return with_geohash(weather, "w_geohash", "lat", "lng", precision, drop_null=drop_null)
 
 
 def hotel_cells(hotels: DataFrame, gazetteer: DataFrame, keep_text: bool = False,
@@ -154,8 +154,8 @@ WHERE w_geohash IN (SELECT h_geohash FROM ({REPAIRED_HOTELS_SQL}))
 def hotels_without_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repaired hotel rows whose cell holds no weather observation."""
     h = _repaired_cells(spark, tables_dir)
-    cells = weather_cells(tables.weather(spark, tables_dir).select("lat", "lng")) \
-        .select(F.col("w_geohash").alias("__cell")).where(F.col("__cell").isNotNull()).distinct()
+    cells = weather_cells(tables.weather(spark, tables_dir).select("lat", "lng"), drop_null=True) \
+        .select(F.col("w_geohash").alias("__cell")).distinct()
     return (h.join(F.broadcast(cells), h["h_geohash"] == cells["__cell"], "left_anti")
             .select("Id", "Latitude", "Longitude", "h_geohash"))
 
@@ -181,8 +181,8 @@ FROM ({REPAIRED_HOTELS_SQL}) GROUP BY h_geohash
 
 def join_fanout_by_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per weather cell: weather rows, hotel rows and the enrichment rows they produce."""
-    w = weather_cells(tables.weather(spark, tables_dir).select("lat", "lng"))
-    wc = w.where(F.col("w_geohash").isNotNull()).groupBy(F.col("w_geohash").alias("cell")) \
+    w = weather_cells(tables.weather(spark, tables_dir).select("lat", "lng"), drop_null=True)
+    wc = w.groupBy(F.col("w_geohash").alias("cell")) \
         .agg(F.count(F.lit(1)).alias("weather_rows"))
     hc = _repaired_cells(spark, tables_dir).groupBy(F.col("h_geohash").alias("cell")) \
         .agg(F.count(F.lit(1)).alias("hotel_rows"))
@@ -209,8 +209,8 @@ def hotel_daily_weather(spark: SparkSession, tables_dir: str,
     """
     from cellwise.plans.weather_queries import clean
 
-    w = weather_cells(tables.weather(spark, tables_dir))
-    per_day = w.where(F.col("w_geohash").isNotNull()).groupBy("w_geohash", "year", "month", "day").agg(
+    w = weather_cells(tables.weather(spark, tables_dir), drop_null=True)
+    per_day = w.groupBy("w_geohash", "year", "month", "day").agg(
         F.count(F.lit(1)).alias("observations"),
         F.avg(clean("avg_tmpr_c")).alias("avg_tmpr_c"), F.avg(clean("avg_tmpr_f")).alias("avg_tmpr_f"))
     raw = tables.hotels(spark, tables_dir)
@@ -242,8 +242,8 @@ def hotel_monthly_weather(spark: SparkSession, tables_dir: str,
     """Per (hotel Id, cell, month): days observed and Celsius extremes and mean."""
     from cellwise.plans.weather_queries import clean
 
-    w = weather_cells(tables.weather(spark, tables_dir)).withColumn("__v", clean("avg_tmpr_c"))
-    per_month = w.where(F.col("w_geohash").isNotNull()).groupBy("w_geohash", "year", "month").agg(
+    w = weather_cells(tables.weather(spark, tables_dir), drop_null=True).withColumn("__v", clean("avg_tmpr_c"))
+    per_month = w.groupBy("w_geohash", "year", "month").agg(
         F.count_distinct("day").alias("days"), F.min("__v").alias("min_tmpr_c"),
         F.max("__v").alias("max_tmpr_c"), F.avg("__v").alias("avg_tmpr_c"))
     raw = tables.hotels(spark, tables_dir)

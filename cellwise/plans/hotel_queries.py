@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cellwise.functions.coordinates import (coordinate_form, in_range, parse_coordinate,
                                             parse_coordinate_sql, readable_number_sql)
-from cellwise.functions.geohash import geohash_sql, with_geohash, with_neighbor_cells
+from cellwise.functions.geohash import geohash_sql, with_geohash, explode_neighbors
 from cellwise.operators.filters import (NORTH_ITALY, Box, distinct_rows as _distinct, in_box_text,
                                         matches, text_box_condition, union_all as _union_all)
 from cellwise.operators.geocoding import (address_key as _address_key, backfill_coordinates as _backfill,
@@ -165,10 +165,8 @@ SELECT Id, {geohash_sql('la', 'lo', 4)} AS h_geohash FROM p
 
 def cell_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct hotel cell (as given) with the up to eight cells touching it."""
-    cells = geohash_hotels(spark, tables_dir).select(F.col("h_geohash").alias("cell")) \
-        .where(F.col("cell").isNotNull()).distinct()
-    return (with_neighbor_cells(cells, "cell", "__nb", 4)
-            .select("cell", F.explode("__nb").alias("neighbor")))
+    cells = geohash_hotels(spark, tables_dir).select(F.col("h_geohash").alias("cell")).distinct()
+    return explode_neighbors(cells, "cell", "neighbor", 4).select("cell", "neighbor")
 
 
 # ---------------------------------------------------------------- geocoding

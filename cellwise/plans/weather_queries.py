@@ -56,8 +56,7 @@ GEOHASH_CELLS_SQL = f"SELECT {_W_COLS}, {_W_CELL} AS w_geohash FROM weather"
 def geohash_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct precision-12 weather cells with their parents at precisions 4 to 1."""
     w = tables.weather(spark, tables_dir).select("lat", "lng")
-    cells = with_geohash(w, "cell12", "lat", "lng", 12).select("cell12") \
-        .where(F.col("cell12").isNotNull()).distinct()
+    cells = with_geohash(w, "cell12", "lat", "lng", 12, drop_null=True).select("cell12").distinct()
     return cells.select("cell12", *[F.substring("cell12", 1, p).alias(f"cell{p}") for p in (4, 3, 2, 1)])
 
 
@@ -70,8 +69,8 @@ FROM (SELECT DISTINCT {geohash_sql('lat', 'lng', 12)} AS cell12 FROM weather) WH
 
 def cell_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct precision-4 weather cell with its edges and centre."""
-    cells = geohash_cells(spark, tables_dir).select(F.col("w_geohash").alias("cell")) \
-        .where(F.col("cell").isNotNull()).distinct()
+    w = tables.weather(spark, tables_dir).select("lat", "lng")
+    cells = with_geohash(w, "cell", "lat", "lng", 4, drop_null=True).select("cell").distinct()
     return with_cell_bounds(cells, "cell", 4)
 
 
@@ -273,7 +272,7 @@ def approx_distinct_points_per_day(spark: SparkSession, tables_dir: str, lg_k: i
 
 def cell_daily_of(w: DataFrame, precision: int = 4) -> DataFrame:
     """Per (cell, day): observations, distinct points and mean temperatures."""
-    keyed = with_geohash(w, "cell", "lat", "lng", precision).where(F.col("cell").isNotNull())
+    keyed = with_geohash(w, "cell", "lat", "lng", precision, drop_null=True)
     return keyed.groupBy("cell", "year", "month", "day").agg(
         F.count(F.lit(1)).alias("observations"),
         F.count_distinct("lat", "lng").alias("points"),
@@ -299,8 +298,8 @@ FROM (SELECT *, {_W_CELL} AS cell FROM weather) WHERE cell IS NOT NULL GROUP BY
 
 def cell_monthly_temperature_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cell and month: count, mean, sample deviation and extremes of readings."""
-    keyed = with_geohash(tables.weather(spark, tables_dir), "cell", "lat", "lng", 4) \
-        .withColumn("v", clean("avg_tmpr_c")).where(F.col("cell").isNotNull() & F.col("v").isNotNull())
+    keyed = with_geohash(tables.weather(spark, tables_dir), "cell", "lat", "lng", 4, drop_null=True) \
+        .withColumn("v", clean("avg_tmpr_c")).where(F.col("v").isNotNull())
     return keyed.groupBy("cell", "year", "month").agg(
         F.count(F.lit(1)).alias("readings"), F.avg("v").alias("mean_c"),
         F.stddev_samp("v").alias("stddev_c"), F.min("v").alias("min_c"), F.max("v").alias("max_c"))
@@ -320,8 +319,8 @@ def approx_temperature_quantiles(spark: SparkSession, tables_dir: str, accuracy:
     ``percentile_approx`` keeps a bounded summary per group (rank error about
     1/accuracy of the group size).
     """
-    keyed = with_geohash(tables.weather(spark, tables_dir), "cell", "lat", "lng", 4) \
-        .withColumn("v", clean("avg_tmpr_c")).where(F.col("cell").isNotNull() & F.col("v").isNotNull())
+    keyed = with_geohash(tables.weather(spark, tables_dir), "cell", "lat", "lng", 4, drop_null=True) \
+        .withColumn("v", clean("avg_tmpr_c")).where(F.col("v").isNotNull())
     q = F.percentile_approx("v", [0.1, 0.5, 0.9], accuracy)
     return (keyed.groupBy("cell", "year", "month")
             .agg(F.count(F.lit(1)).alias("readings"), q.alias("q"))
@@ -336,8 +335,9 @@ def approx_heavy_cells(spark: SparkSession, tables_dir: str, share: float = 0.00
     per-cell table stays small however large the weather grows, and the
     threshold sits between the must-list (1%) and must-not-list (0.5%) shares.
     """
-    keyed = with_geohash(tables.weather(spark, tables_dir).select("lat", "lng"), "cell", "lat", "lng", 4)
-    per_cell = keyed.where(F.col("cell").isNotNull()).groupBy("cell").agg(F.count(F.lit(1)).alias("rows_est"))
+    keyed = with_geohash(tables.weather(spark, tables_dir).select("lat", "lng"), "cell", "lat", "lng", 4,
+                         drop_null=True)
+    per_cell = keyed.groupBy("cell").agg(F.count(F.lit(1)).alias("rows_est"))
     total = per_cell.agg(F.sum("rows_est")).first()[0] or 0
     return per_cell.where(F.col("rows_est") > F.lit(share * total))
 

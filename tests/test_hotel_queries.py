@@ -6,7 +6,7 @@ import pytest
 
 from cellwise.plans import hotel_queries as hq
 from cellwise.plans import enrichment as en
-from conftest import assert_same_rows, duck_for
+from helpers import assert_same_rows, duck_for
 
 CASES = [
     (hq.filter_country, hq.FILTER_COUNTRY_SQL),
