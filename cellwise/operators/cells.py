@@ -53,6 +53,19 @@ def measured_bytes(df: DataFrame, extra_row_bytes: int = 0) -> int:
     return int(total or 0)
 
 
+def spread_out(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over the cluster's task slots when it has fewer partitions.
+
+    A large input already arrives in many splits and is left alone; a small
+    input in one file (one split) would otherwise push a whole fan-out join
+    through a single task.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def cell_salts(left: DataFrame, right: DataFrame, left_cell: str, right_cell: str,
                rows_per_task: int) -> DataFrame:
     """Cells whose join work exceeds one task: (``__salt_cell``, ``__salts``).
@@ -87,7 +100,7 @@ def join_on_cell(left: DataFrame, right: DataFrame, left_cell: str, right_cell:
     if broadcast_limit > 0:
         size = measured_bytes(right) if right_bytes is None else right_bytes
         if size <= broadcast_limit:
-            return left.join(F.broadcast(right), left[left_cell] == right[right_cell], how)
+            return spread_out(left).join(F.broadcast(right), left[left_cell] == right[right_cell], how)
 
     salts = cell_salts(left, right, left_cell, right_cell, rows_per_task)
     if precision <= MAX_BROADCAST_CELL_PRECISION:
