@@ -448,3 +448,52 @@ def adaptive_cells(hotels: DataFrame, max_hotels: int = 1000) -> DataFrame:
 def adaptive_hotel_cells(spark: SparkSession, tables_dir: str, max_hotels: int = 1000) -> DataFrame:
     """Hotels with their balanced spatial cell (at most ``max_hotels`` hotel rows per cell)."""
     return adaptive_cells(tables.hotels(spark, tables_dir), max_hotels)
+
+
+# -------------------------------------------------------- duplicate groups
+
+# Great-circle distance under which two same-name records count as one property.
+SAME_PLACE_KM = 0.1
+
+
+def duplicate_groups(hotels: DataFrame, same_place_km: float = SAME_PLACE_KM) -> DataFrame:
+    """(Id, group_id, group_size): hotel Ids linked by address, or by name and position.
+
+    Links: the same address (Address, City and Country all present and equal
+    after trimming and case-folding), or the same folded name with parsed
+    positions within ``same_place_km``.  Address groups and same-name rows at
+    one exact position become star edges to their smallest Id; distinct
+    same-name positions are paired by a grid distance join.
+    """
+    from cellwise.operators.grouping import connected_components, star_edges
+    from cellwise.operators.proximity import within_radius
+
+    addr = F.when(F.col("Address").isNotNull() & F.col("City").isNotNull() & F.col("Country").isNotNull(),
+                  F.concat_ws("\u0001", _fold("Address"), _fold("City"), _fold("Country")))
+    address_edges = star_edges(hotels, "Id", addr)
+
+    named = hotels.select("Id", _fold("Name").alias("__name"), parse_coordinate("Latitude").alias("__la"),
+                          parse_coordinate("Longitude").alias("__lo")) \
+        .where(F.col("__name").isNotNull() & F.col("__la").isNotNull() & F.col("__lo").isNotNull())
+    place = F.concat_ws("\u0001", F.col("__name"), F.col("__la").cast("string"), F.col("__lo").cast("string"))
+    same_spot_edges = star_edges(named, "Id", place)
+    reps = named.groupBy("__name", "__la", "__lo").agg(F.min("Id").alias("Id"))
+    q = reps.select(F.col("Id").alias("q_id"), F.col("__name").alias("q_name"),
+                    F.col("__la").alias("q_lat"), F.col("__lo").alias("q_lng"))
+    p = reps.select(F.col("Id").alias("p_id"), F.col("__name").alias("p_name"),
+                    F.col("__la").alias("p_lat"), F.col("__lo").alias("p_lng"))
+    near = within_radius(q, p, same_place_km, ["q_id"], same=(("q_name", "p_name"),))
+    near_edges = near.where(F.col("q_id") < F.col("p_id")).select(F.col("q_id").alias("src"),
+                                                                  F.col("p_id").alias("dst"))
+
+    edges = address_edges.unionByName(same_spot_edges).unionByName(near_edges)
+    nodes = hotels.select(F.col("Id").alias("node")).where(F.col("node").isNotNull()).distinct()
+    comps = connected_components(nodes, edges)
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return comps.join(sizes, "component").select(F.col("node").alias("Id"), F.col("component").alias("group_id"),
+                                                 "group_size")
+
+
+def hotel_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hotel Ids grouped into properties: shared address, or same name within 100 metres."""
+    return duplicate_groups(tables.hotels(spark, tables_dir))
