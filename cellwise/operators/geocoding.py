@@ -125,3 +125,74 @@ def backfill_coordinates(hotels: DataFrame, gazetteer: DataFrame, default: float
     if with_source:
         selected += [F.col("lat_source"), F.col("lng_source")]
     return both.select(*selected)
+
+
+# ------------------------------------------------------------ fuzzy lookup
+
+def normalize_text(c: Column) -> Column:
+    """Lower-cased, punctuation turned into spaces, runs of white space collapsed, trimmed."""
+    lowered = F.lower(c)
+    spaced = F.regexp_replace(lowered, r"(?U)[^\w]+", " ")
+    return F.trim(F.regexp_replace(spaced, r"\s+", " "))
+
+
+_KEY_PARTS = r"^(.*), ([^,]*), ([^,]*)$"
+
+
+def fuzzy_geocode(hotels: DataFrame, gazetteer: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Match every hotel row to a gazetteer key, tolerating case, spacing and small misspellings.
+
+    Tiers, best first: the exact key; the same key after normalising case,
+    punctuation and spacing of street, city and country; and, within the
+    same normalised city, country and house number, a street whose
+    normalised text is at most ``max_edits`` edits away (Levenshtein).  The
+    fuzzy tier compares only keys that share a block (city, country, house
+    number), never every key with every hotel.  Within a tier the closest
+    street wins, then the better candidate (rank, latitude, longitude).
+
+    Columns: Id, address_key, matched_key, geo_lat, geo_lng, match_kind
+    ('exact', 'normalized', 'fuzzy' or 'none'), edit_distance.
+    """
+    best = best_candidates(gazetteer)
+    g = best.select(
+        "address_key", "geo_lat", "geo_lng",
+        normalize_text(F.regexp_extract("address_key", _KEY_PARTS, 1)).alias("g_street"),
+        normalize_text(F.regexp_extract("address_key", _KEY_PARTS, 2)).alias("g_city"),
+        normalize_text(F.regexp_extract("address_key", _KEY_PARTS, 3)).alias("g_country"))
+    g = g.withColumn("g_number", F.regexp_extract("g_street", r"^(\d+)\b", 1))
+    g = g.withColumn("g_norm", F.concat_ws("|", "g_street", "g_city", "g_country"))
+
+    h = hotels.select("Id", address_key().alias("address_key"),
+                      normalize_text(F.coalesce(F.col("Address"), F.lit(""))).alias("h_street"),
+                      normalize_text(F.col("City")).alias("h_city"),
+                      normalize_text(F.col("Country")).alias("h_country"))
+    h = h.withColumns({"h_number": F.regexp_extract("h_street", r"^(\d+)\b", 1),
+                       "h_norm": F.when(F.col("address_key").isNotNull(),
+                                        F.concat_ws("|", "h_street", "h_city", "h_country")),
+                       "__row": F.monotonically_increasing_id()}).checkpoint()
+
+    cand_cols = ["__row", "matched_key", "geo_lat", "geo_lng", "__tier", "edit_distance"]
+    exact = h.join(g, h["address_key"] == g["address_key"]).select(
+        "__row", g["address_key"].alias("matched_key"), "geo_lat", "geo_lng",
+        F.lit(0).alias("__tier"), F.lit(0).alias("edit_distance"))
+    normalized = h.join(g, h["h_norm"] == g["g_norm"]).select(
+        "__row", g["address_key"].alias("matched_key"), "geo_lat", "geo_lng",
+        F.lit(1).alias("__tier"), F.lit(0).alias("edit_distance"))
+    block = ((h["h_city"] == g["g_city"]) & (h["h_country"] == g["g_country"])
+             & (h["h_number"] == g["g_number"]) & (h["h_number"] != ""))
+    dist = F.levenshtein(h["h_street"], g["g_street"], max_edits)
+    fuzzy = h.join(g, block).withColumn("edit_distance", dist).where(
+        (F.col("edit_distance") >= 0) & (F.col("edit_distance") <= max_edits)).select(
+        "__row", g["address_key"].alias("matched_key"), "geo_lat", "geo_lng",
+        F.lit(2).alias("__tier"), "edit_distance")
+    cands = exact.select(*cand_cols).unionByName(normalized.select(*cand_cols)).unionByName(fuzzy.select(*cand_cols))
+    order = F.struct("__tier", "edit_distance", "geo_lat", "geo_lng", "matched_key")
+    chosen = cands.groupBy("__row").agg(F.min(order).alias("__c"))
+    tier = F.col("__c.__tier")
+    kinds = (F.when(tier == 0, F.lit("exact")).when(tier == 1, F.lit("normalized"))
+             .when(tier == 2, F.lit("fuzzy")))
+    return (h.join(chosen, "__row", "left")
+            .select("Id", "address_key", F.col("__c.matched_key").alias("matched_key"),
+                    F.col("__c.geo_lat").alias("geo_lat"), F.col("__c.geo_lng").alias("geo_lng"),
+                    F.coalesce(kinds, F.lit("none")).alias("match_kind"),
+                    F.col("__c.edit_distance").alias("edit_distance")))

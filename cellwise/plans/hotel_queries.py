@@ -497,3 +497,32 @@ def duplicate_groups(hotels: DataFrame, same_place_km: float = SAME_PLACE_KM) ->
 def hotel_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hotel Ids grouped into properties: shared address, or same name within 100 metres."""
     return duplicate_groups(tables.hotels(spark, tables_dir))
+
+
+def fuzzy_address_geocoding(spark: SparkSession, tables_dir: str, max_edits: int = 2) -> DataFrame:
+    """Hotel addresses matched to gazetteer keys despite case, spacing and small misspellings."""
+    from cellwise.operators.geocoding import fuzzy_geocode
+
+    return fuzzy_geocode(tables.hotels(spark, tables_dir), tables.gazetteer(spark, tables_dir), max_edits)
+
+
+HOTEL_ID_CONFLICTS_SQL = f"""
+WITH v AS (SELECT {_H_COLS}, count(*) AS n FROM hotels GROUP BY ALL)
+SELECT Id, count(*) AS versions, sum(n) AS rows,
+  list_filter([
+    CASE WHEN count(DISTINCT Address) > 1 OR (count(Address) > 0 AND count(Address) < count(*)) THEN 'Address' END,
+    CASE WHEN count(DISTINCT City) > 1 OR (count(City) > 0 AND count(City) < count(*)) THEN 'City' END,
+    CASE WHEN count(DISTINCT Country) > 1 OR (count(Country) > 0 AND count(Country) < count(*)) THEN 'Country' END,
+    CASE WHEN count(DISTINCT Latitude) > 1 OR (count(Latitude) > 0 AND count(Latitude) < count(*)) THEN 'Latitude' END,
+    CASE WHEN count(DISTINCT Longitude) > 1 OR (count(Longitude) > 0 AND count(Longitude) < count(*)) THEN 'Longitude' END,
+    CASE WHEN count(DISTINCT Name) > 1 OR (count(Name) > 0 AND count(Name) < count(*)) THEN 'Name' END
+  ], lambda x: x IS NOT NULL) AS differing
+FROM v GROUP BY Id HAVING count(*) >= 2
+"""
+
+HOTELS_PER_CITY_SQL = r"""
+SELECT country, city, count(*) AS hotel_rows, count(DISTINCT Id) AS distinct_ids FROM (
+  SELECT upper(lower(regexp_replace(Country, '^\s+|\s+$', '', 'g'))) AS country,
+         lower(regexp_replace(City, '^\s+|\s+$', '', 'g')) AS city, Id FROM hotels)
+WHERE country IS NOT NULL AND city IS NOT NULL GROUP BY country, city
+"""

@@ -499,3 +499,10 @@ FROM weather w JOIN areas a ON w.lat > a.min_lat AND w.lat < a.max_lat
    OR (a.min_lng > a.max_lng AND (w.lng > a.min_lng OR w.lng < a.max_lng)))
 GROUP BY a.area_id, a.area_name, w.year, w.month, w.day
 """
+
+
+def temperature_gap_fill_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted Celsius for weather rows whose reading is missing (neighbourhood-mean model)."""
+    from cellwise.operators.gapfill import fill_missing_celsius
+
+    return fill_missing_celsius(tables.weather(spark, tables_dir))

@@ -30,6 +30,8 @@ CASES = [
     (hq.validate_hotels, hq.VALIDATE_HOTELS_SQL),
     (hq.export_by_country, hq.EXPORT_BY_COUNTRY_SQL),
     (hq.extract_by_area, hq.EXTRACT_BY_AREA_SQL),
+    (hq.hotel_id_conflicts, hq.HOTEL_ID_CONFLICTS_SQL),
+    (hq.hotels_per_city, hq.HOTELS_PER_CITY_SQL),
     (en.enrich_weather, en.ENRICH_WEATHER_SQL),
     (en.geohash_left_join, en.GEOHASH_LEFT_JOIN_SQL),
 ]
