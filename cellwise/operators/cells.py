@@ -53,15 +53,19 @@ def measured_bytes(df: DataFrame, extra_row_bytes: int = 0) -> int:
     return int(total or 0)
 
 
-def spread_out(df: DataFrame) -> DataFrame:
+def spread_out(df: DataFrame, always: bool = False) -> DataFrame:
     """``df`` spread round-robin over the cluster's task slots when it has fewer partitions.
 
     A large input already arrives in many splits and is left alone; a small
     input in one file (one split) would otherwise push a whole fan-out join
-    through a single task.
+    through a single task.  ``always`` spreads unconditionally, for small
+    aggregated inputs: adaptive execution would coalesce their shuffle
+    output into very few partitions (it sizes partitions by input bytes and
+    cannot see the fan-out that follows), while an explicit partition count
+    is kept.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    if always or df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
 
@@ -88,19 +92,21 @@ def join_on_cell(left: DataFrame, right: DataFrame, left_cell: str, right_cell:
                  how: str = "left", precision: int = 4,
                  broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
                  right_bytes: int | None = None,
-                 rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+                 rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+                 spread_left: bool = False) -> DataFrame:
     """Rows of ``left`` paired with every ``right`` row of the same non-null cell.
 
     ``how`` is ``"left"`` (unmatched left rows kept once with null right
     columns) or ``"inner"``.  ``right_bytes`` may be given when the caller
     already knows a bound on the right side's size (for example measured on
     its source); otherwise it is measured.  A ``broadcast_limit`` of 0
-    forces the salted shuffle join.
+    forces the salted shuffle join.  ``spread_left`` always rebalances the
+    left side before a broadcast join (see :func:`spread_out`).
     """
     if broadcast_limit > 0:
         size = measured_bytes(right) if right_bytes is None else right_bytes
         if size <= broadcast_limit:
-            return spread_out(left).join(F.broadcast(right), left[left_cell] == right[right_cell], how)
+            return spread_out(left, spread_left).join(F.broadcast(right), left[left_cell] == right[right_cell], how)
 
     salts = cell_salts(left, right, left_cell, right_cell, rows_per_task)
     if precision <= MAX_BROADCAST_CELL_PRECISION:

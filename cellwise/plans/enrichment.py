@@ -216,7 +216,7 @@ def hotel_daily_weather(spark: SparkSession, tables_dir: str,
     raw = tables.hotels(spark, tables_dir)
     h = hotel_cells(raw, tables.gazetteer(spark, tables_dir)).distinct()
     joined = join_on_cell(per_day, h, "w_geohash", "h_geohash", how="inner",
-                          broadcast_limit=broadcast_limit,
+                          broadcast_limit=broadcast_limit, spread_left=True,
                           right_bytes=hotel_side_bytes(raw) if broadcast_limit > 0 else None)
     return joined.select("Id", "Name", "Latitude", "Longitude", "h_geohash", "year", "month", "day",
                          "observations", "avg_tmpr_c", "avg_tmpr_f")
@@ -249,7 +249,7 @@ def hotel_monthly_weather(spark: SparkSession, tables_dir: str,
     raw = tables.hotels(spark, tables_dir)
     h = hotel_cells(raw, tables.gazetteer(spark, tables_dir)).select("Id", "h_geohash").distinct()
     joined = join_on_cell(per_month, h, "w_geohash", "h_geohash", how="inner",
-                          broadcast_limit=broadcast_limit,
+                          broadcast_limit=broadcast_limit, spread_left=True,
                           right_bytes=hotel_side_bytes(raw) if broadcast_limit > 0 else None)
     return joined.select("Id", "h_geohash", "year", "month", "days", "min_tmpr_c", "max_tmpr_c", "avg_tmpr_c")
 
