@@ -186,13 +186,14 @@ def explode_neighbors(df: DataFrame, cell: str, out: str, precision: int = 4,
     n_lng, n_lat = 1 << lng_bits, 1 << lat_bits
     offsets = [(dy, dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1) if include_self or (dy, dx) != (0, 0)]
     offset_array = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy, dx in offsets])
-    # A null cell decodes to null indices and fails the row-range test below;
-    # that test reads the exploded offsets, so it stays above the generator
-    # instead of being pushed down with the decode expressions inlined.
     staged = (with_cell_indices(df, cell, "__nb_lng", "__nb_lat", precision)
               .withColumn("__nb_off", F.explode(offset_array)))
+    # A null cell gets row -10, which every offset leaves outside the grid.
+    # The coalesce also keeps the optimizer from inferring "cell is not
+    # null" from the range test and pushing that down with the hash
+    # expression of the cell inlined.
     moved = staged.withColumns({
-        "__nb_lat2": F.col("__nb_lat") + F.col("__nb_off.dy"),
+        "__nb_lat2": F.coalesce(F.col("__nb_lat"), F.lit(-10)) + F.col("__nb_off.dy"),
         "__nb_lng2": F.pmod(F.col("__nb_lng") + F.col("__nb_off.dx"), F.lit(n_lng)),
     }).where((F.col("__nb_lat2") >= 0) & (F.col("__nb_lat2") < n_lat))
     encoded = moved.withColumn(out, encode_indices(F.col("__nb_lng2"), F.col("__nb_lat2"), precision))
