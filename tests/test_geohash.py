@@ -14,7 +14,7 @@ KNOWN = [(38.66893, -76.87629, "dqc7"), (45.0767, 8.18181, "u0jb"), (0.0, 0.0, "
 
 
 def bisect(lat: float, lng: float, precision: int) -> str:
-    """Reference encoder: interval halving, an edge point goes to the lower half, out of range clamps."""
+    """Brute-force encoder: interval halving, an edge point goes to the lower half, out of range clamps."""
     lo = [-180.0, -90.0]
     hi = [180.0, 90.0]
     val = [min(max(lng, -180.0), 180.0), min(max(lat, -90.0), 90.0)]
