@@ -18,6 +18,7 @@ from cellwise.operators.filters import (NORTH_ITALY, Box, distinct_rows as _dist
                                         matches, text_box_condition, union_all as _union_all)
 from cellwise.operators.geocoding import (address_key as _address_key, backfill_coordinates as _backfill,
                                           best_candidates, city_key, geocode)
+from cellwise.operators.cells import DEFAULT_BROADCAST_LIMIT
 from cellwise.plans import tables
 from cellwise.sources.files import HOTEL_COLUMNS
 
@@ -381,20 +382,20 @@ def export_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 EXPORT_BY_COUNTRY_SQL = f"SELECT {_H_COLS} FROM hotels WHERE Country IS NOT NULL"
 
 
-def hotels_in_areas(hotels: DataFrame, areas: DataFrame) -> DataFrame:
+def hotels_in_areas(hotels: DataFrame, areas: DataFrame,
+                    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """(area_name, hotel columns) for each hotel whose given coordinates lie in an area.
 
-    The areas table is a short list of named boxes, so it is broadcast and
-    each hotel row is tested against every box in its own task.
+    A range join (:func:`~cellwise.operators.ranges.box_join`): the areas
+    are broadcast while their measured size is under ``broadcast_limit``,
+    otherwise both sides meet on a coarse grid key.
     """
     from cellwise.functions.coordinates import readable_number
-    from cellwise.operators.filters import column_box_condition
+    from cellwise.operators.ranges import box_join
 
     staged = hotels.withColumns({"__la": readable_number("Latitude"), "__lo": readable_number("Longitude")})
     a = areas.select("area_name", "min_lat", "max_lat", "min_lng", "max_lng")
-    cond = column_box_condition(F.col("__la"), F.col("__lo"), F.col("min_lat"), F.col("max_lat"),
-                                F.col("min_lng"), F.col("max_lng"))
-    return staged.join(F.broadcast(a), cond, "inner").select("area_name", *HOTEL_COLUMNS)
+    return box_join(staged, a, "__la", "__lo", broadcast_limit).select("area_name", *HOTEL_COLUMNS)
 
 
 def extract_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cellwise.functions.geohash import geohash_sql, with_cell_bounds, with_geohash
 from cellwise.operators.filters import NORTH_ITALY, SAMPLE_DAY, Box, in_box, on_day
+from cellwise.operators.cells import DEFAULT_BROADCAST_LIMIT
 from cellwise.plans import tables
 from cellwise.sources.files import WEATHER_COLUMNS
 
@@ -468,19 +469,21 @@ WHERE n >= 5 AND stddev_c > 0 AND abs(daily_c - mean_c) / stddev_c > 3
 
 # ------------------------------------------------------------- named areas
 
-def area_daily_of(weather: DataFrame, areas: DataFrame) -> DataFrame:
+def area_daily_of(weather: DataFrame, areas: DataFrame,
+                  broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """Per (area, day): observations inside the area and their mean Celsius.
 
-    The areas table is a short list of named boxes; it is broadcast and each
-    weather row is tested against every box in its own task (a range join
-    without a shuffle of the weather).
+    A range join (:func:`~cellwise.operators.ranges.box_join`): the areas
+    are broadcast while their measured size is under ``broadcast_limit``,
+    so the weather is tested in place without a shuffle; a larger areas
+    table meets the weather on a coarse grid key instead.  Partial
+    aggregates per (area, day) run before the shuffle of the group-by.
     """
-    from cellwise.operators.filters import column_box_condition
+    from cellwise.operators.ranges import box_join
 
     a = areas.select("area_id", "area_name", "min_lat", "max_lat", "min_lng", "max_lng")
-    cond = column_box_condition(F.col("lat"), F.col("lng"), F.col("min_lat"), F.col("max_lat"),
-                                F.col("min_lng"), F.col("max_lng"))
-    inside = weather.select("lat", "lng", "year", "month", "day", "avg_tmpr_c").join(F.broadcast(a), cond)
+    w = weather.select("lat", "lng", "year", "month", "day", "avg_tmpr_c")
+    inside = box_join(w, a, "lat", "lng", broadcast_limit)
     return inside.groupBy("area_id", "area_name", "year", "month", "day").agg(
         F.count(F.lit(1)).alias("observations"), F.avg(clean("avg_tmpr_c")).alias("avg_tmpr_c"))
 
