@@ -25,15 +25,16 @@ def star_edges(df: DataFrame, node: str, key: Column | str) -> DataFrame:
     return keyed.join(roots, "__k").where(F.col("src") != F.col("dst")).select("src", "dst")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) for every node; the component is its smallest reachable node.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst``.
+    Rounds continue until no label changes, so the answer is always exact.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = both.join(labels, both["dst"] == labels["node"]).select(
             F.col("src").alias("node"), "label")
         step = labels.unionByName(from_neighbours).groupBy("node").agg(F.min("label").alias("label"))
