@@ -139,16 +139,44 @@ def normalize_text(c: Column) -> Column:
 _KEY_PARTS = r"^(.*), ([^,]*), ([^,]*)$"
 
 
+def deletion_variants(text: Column, edits: int) -> Column:
+    """Distinct strings left after deleting at most ``edits`` characters of ``text``.
+
+    If two strings are at most ``edits`` Levenshtein edits apart, some
+    variant of one equals some variant of the other, so an equi-join on
+    variants finds every such pair (plus some farther ones, which a distance
+    check then drops).  A string of length n has at most about
+    n^edits / edits! variants.
+    """
+    def drop_one(v: Column) -> Column:
+        n = F.length(v)
+        return F.when(n > 0, F.transform(F.sequence(F.lit(1), n),
+                                         lambda i: F.concat(v.substr(F.lit(1), i - 1), v.substr(i + 1, n - i)))) \
+            .otherwise(F.array().cast("array<string>"))
+
+    variants = F.array(text)
+    for _ in range(edits):
+        variants = F.array_distinct(F.flatten(F.transform(variants, lambda v: F.concat(F.array(v), drop_one(v)))))
+    return variants
+
+
 def fuzzy_geocode(hotels: DataFrame, gazetteer: DataFrame, max_edits: int = 2) -> DataFrame:
     """Match every hotel row to a gazetteer key, tolerating case, spacing and small misspellings.
 
     Tiers, best first: the exact key; the same key after normalising case,
     punctuation and spacing of street, city and country; and, within the
     same normalised city, country and house number, a street whose
-    normalised text is at most ``max_edits`` edits away (Levenshtein).  The
-    fuzzy tier compares only keys that share a block (city, country, house
-    number), never every key with every hotel.  Within a tier the closest
-    street wins, then the better candidate (rank, latitude, longitude).
+    normalised text is at most ``max_edits`` edits away (Levenshtein).
+    Within a tier the closest street wins, then the better candidate (rank,
+    latitude, longitude).
+
+    The fuzzy tier runs only for rows the first two tiers left unmatched,
+    once per distinct address, and never compares every key of a block with
+    every address of it: both sides are keyed by their deletion variants
+    (see :func:`deletion_variants`), and only pairs sharing a variant within
+    the block are measured.  Two streets at most ``k`` edits apart always
+    share a variant with at most ``k`` deletions from each, so no match is
+    missed.
 
     Columns: Id, address_key, matched_key, geo_lat, geo_lng, match_kind
     ('exact', 'normalized', 'fuzzy' or 'none'), edit_distance.
@@ -178,12 +206,23 @@ def fuzzy_geocode(hotels: DataFrame, gazetteer: DataFrame, max_edits: int = 2) -
     normalized = h.join(g, h["h_norm"] == g["g_norm"]).select(
         "__row", g["address_key"].alias("matched_key"), "geo_lat", "geo_lng",
         F.lit(1).alias("__tier"), F.lit(0).alias("edit_distance"))
-    block = ((h["h_city"] == g["g_city"]) & (h["h_country"] == g["g_country"])
-             & (h["h_number"] == g["g_number"]) & (h["h_number"] != ""))
-    dist = F.levenshtein(h["h_street"], g["g_street"], max_edits)
-    fuzzy = h.join(g, block).withColumn("edit_distance", dist).where(
-        (F.col("edit_distance") >= 0) & (F.col("edit_distance") <= max_edits)).select(
-        "__row", g["address_key"].alias("matched_key"), "geo_lat", "geo_lng",
+    matched = exact.select("__row").unionByName(normalized.select("__row"))
+    probe_cols = ["h_street", "h_city", "h_country", "h_number"]
+    probes = (h.where(F.col("h_number") != "").join(matched, "__row", "left_anti")
+              .select(*probe_cols).distinct()
+              .withColumn("__v", F.explode(deletion_variants(F.col("h_street"), max_edits))))
+    keys = (g.where(F.col("g_number") != "")
+            .select("address_key", "geo_lat", "geo_lng", "g_street", "g_city", "g_country", "g_number")
+            .withColumn("__v", F.explode(deletion_variants(F.col("g_street"), max_edits))))
+    block = ((probes["h_city"] == keys["g_city"]) & (probes["h_country"] == keys["g_country"])
+             & (probes["h_number"] == keys["g_number"]) & (probes["__v"] == keys["__v"]))
+    pairs = (probes.join(keys, block)
+             .select(*probe_cols, F.col("address_key").alias("matched_key"), "geo_lat", "geo_lng", "g_street")
+             .distinct()
+             .withColumn("edit_distance", F.levenshtein(F.col("h_street"), F.col("g_street"), max_edits))
+             .where((F.col("edit_distance") >= 0) & (F.col("edit_distance") <= max_edits)))
+    fuzzy = h.join(matched, "__row", "left_anti").join(pairs, probe_cols).select(
+        "__row", "matched_key", "geo_lat", "geo_lng",
         F.lit(2).alias("__tier"), "edit_distance")
     cands = exact.select(*cand_cols).unionByName(normalized.select(*cand_cols)).unionByName(fuzzy.select(*cand_cols))
     order = F.struct("__tier", "edit_distance", "geo_lat", "geo_lng", "matched_key")
