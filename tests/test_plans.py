@@ -74,3 +74,22 @@ def test_box_filter_reaches_parquet(spark, small_dir):
     plan = _plan(wq.extract_weather(spark, small_dir))
     assert "PushedFilters: [IsNotNull(lat), IsNotNull(lng)" in plan and "GreaterThan(lat,45.0)" in plan
     assert "EqualTo(year,2017)" in plan
+
+
+def test_area_join_tests_weather_in_place_and_prunes_columns(spark, small_dir):
+    from cellwise.plans import weather_queries as wq
+
+    plan = _plan(wq.area_daily_temperature(spark, small_dir))
+    # The areas are the broadcast build side; the weather is not shuffled before the join.
+    assert "BroadcastNestedLoopJoin" in plan and "BuildRight" in plan
+    assert "CartesianProduct" not in plan
+    weather_scan = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "avg_tmpr_c" in line]
+    assert weather_scan and all("avg_tmpr_f" not in line and "wthr_date" not in line for line in weather_scan)
+
+
+def test_fuzzy_geocoding_has_no_all_pairs_join(spark, small_dir):
+    from cellwise.operators.geocoding import fuzzy_geocode
+
+    plan = _plan(fuzzy_geocode(tables.hotels(spark, small_dir), tables.gazetteer(spark, small_dir)))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
