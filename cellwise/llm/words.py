@@ -92,3 +92,20 @@ def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
     sums = np.zeros(len(words) + 1, np.uint64)
     np.cumsum(words * powers[:-1], out=sums[1:])
     return mixed((sums[length:] - sums[:n]) * inverse[:n])
+
+
+class HashSet:
+    """A set of hashes that tells which values of a long array belong to it."""
+
+    def __init__(self, values: np.ndarray):
+        self.values = np.unique(values)
+        self._low = np.zeros(1 << 20, np.bool_)
+        self._low[(self.values & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
+
+    def positions(self, hashes: np.ndarray) -> np.ndarray:
+        """Indexes of ``hashes`` whose value is in the set, rising."""
+        if not len(self.values):
+            return np.zeros(0, np.int64)
+        maybe = np.flatnonzero(self._low[(hashes & np.uint64((1 << 20) - 1)).astype(np.int64)])
+        found = np.minimum(np.searchsorted(self.values, hashes[maybe]), len(self.values) - 1)
+        return maybe[self.values[found] == hashes[maybe]]
