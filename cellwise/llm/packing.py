@@ -25,7 +25,7 @@ from cellwise.llm.tokens import default_tokenizer, encoder
 
 #: Lengths are planned in steps of this share of a window; a piece may waste less than one step.
 STEPS = 256
-_PIECES_IN_A_GROUP = 100_000
+_PIECES_IN_A_GROUP = 10_000
 _PIECE_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
                                   ("doc_tokens", pa.int64())]))
 
