@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwise.llm.tables import load, saved
+from cellwise.llm.tables import load
 from cellwise.llm.words import WHITE_SPACE, WordHasher, sequence_hashes
 
 WINDOW = 20
@@ -110,11 +110,9 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     return docs.select("id", "text").mapInArrow(send, _PACKED).groupBy("part").applyInArrow(settle, "id long, starts binary")
 
 
-def without_repeats(text: str | None, repeats: list[bytes] | None, copy: bool, window: int = WINDOW) -> tuple[int, list[bytes]]:
+def without_repeats(text: str | None, repeats: list[bytes] | None, window: int = WINDOW) -> tuple[int, list[bytes]]:
     """Number of words of a text, and the words that no repeated window covers."""
     words = (text or "").encode().split()
-    if copy:
-        return len(words), words if len(words) < window else []
     if not repeats:
         return len(words), words
     covered, starts = np.zeros(len(words) + 1, np.int64), np.frombuffer(b"".join(repeats), np.int32)
@@ -127,26 +125,22 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str
     """(id, n_words, n_removed, kept) for every document; ids are whole numbers, each used once.
 
     ``kept`` holds the words that stay, joined by single spaces.  A text that
-    is null has no words.  Equal texts are settled by their first document.
+    is null has no words.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
-    same = F.struct(F.xxhash64("text").alias("a"), F.crc32(F.col("text").cast("binary")).alias("b"), F.octet_length("text").alias("n"))
-    firsts = saved(docs.where(F.col("text").isNotNull()).groupBy(same.alias("key")).agg(F.min("id").alias("id")).select("id"))
-    firsts = firsts.withColumn("first", F.lit(True))
-    repeats = repeated_windows(docs.join(firsts, "id", "left_semi"), window)
+    repeats = repeated_windows(docs.where(F.col("text").isNotNull()), window)
     repeats = repeats.groupBy("id").agg(F.collect_list("starts").alias("starts"))
     result = pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())])
 
     @F.arrow_udf("struct<n_words:long,n_removed:long,kept:string>")
-    def clean(texts: pa.Array, starts: pa.Array, first: pa.Array) -> pa.Array:
+    def clean(texts: pa.Array, starts: pa.Array) -> pa.Array:
         out = []
-        for value, repeated, own in zip(texts, starts, first):
-            n, kept = without_repeats(value.as_py(), repeated.as_py(), not own.as_py(), window)
+        for value, repeated in zip(texts, starts):
+            n, kept = without_repeats(value.as_py(), repeated.as_py(), window)
             out.append({"n_words": n, "n_removed": n - len(kept), "kept": b" ".join(kept).decode()})
         return pa.array(out, result)
 
-    joined = docs.join(firsts, "id", "left").join(repeats, "id", "left")
-    return joined.select(F.col("id").alias(id_column), clean("text", "starts", F.coalesce("first", F.lit(False))).alias("r")).select(id_column, "r.*")
+    return docs.join(repeats, "id", "left").select(F.col("id").alias(id_column), clean("text", "starts").alias("r")).select(id_column, "r.*")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
