@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwise.llm.tables import load, saved
+from cellwise.llm.tables import load, rows_with_ids, saved
 from cellwise.llm.words import WHITE_SPACE, WordHasher, mixed, sequence_hashes
 from cellwise.operators.grouping import connected_components
 
@@ -112,8 +112,8 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, percent: int = SIMILARITY_P
             out.append(100 * shared >= percent * (len(both) - shared))
         return pa.array(out)
 
-    asked = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    sets = saved(docs.join(asked, "id", "left_semi").select("id", full_set("text").alias("shingles")))
+    asked = pairs.select(F.explode(F.array("src", "dst")).alias("id"))
+    sets = saved(rows_with_ids(docs, asked, "id").select("id", full_set("text").alias("shingles")))
     src, dst = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"{x}_set")) for x in ("src", "dst"))
     return pairs.join(src, "src").join(dst, "dst").where(similar("src_set", "dst_set")).select("src", "dst")
 
@@ -138,8 +138,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     members = saved(members.join(shared, "bucket"))
     # The member with most buckets in common with others is closest to the text they all come from.
     common = members.groupBy("id").agg(F.count(F.lit(1)).alias("common"))
-    links = similar_pairs(_with_hubs(members.join(common, "id").withColumn("component", F.col("id")), F.col("common"),
-                                     percent), docs, percent)
+    first = _with_hubs(members.join(common, "id").withColumn("component", F.col("id")), F.col("common"), percent)
+    links = similar_pairs(saved(first), docs, percent)
     rounds = 0
     while True:
         links = saved(links)
@@ -150,10 +150,10 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
         split = (placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"),
                                               F.count(F.lit(1)).alias("size")).where(F.col("a") < F.col("b")))
         placed = saved(placed.join(split.select("bucket", "size"), "bucket"))
-        pairs = _with_hubs(placed.where(F.col("size") > _SMALL_BUCKET), F.xxhash64("id", "bucket", F.lit(rounds)), percent)
+        pairs = _with_hubs(placed.where(F.col("size") > _SMALL_BUCKET), F.xxhash64("id", F.lit(rounds)), percent)
         if not rounds:
             pairs = pairs.union(_all_pairs(placed.where(F.col("size") <= _SMALL_BUCKET), percent)).distinct()
-        found = saved(similar_pairs(pairs, docs, percent))
+        found = saved(similar_pairs(saved(pairs), docs, percent))
         if found.isEmpty():
             break
         links, rounds = links.union(found), rounds + 1

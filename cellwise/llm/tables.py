@@ -6,6 +6,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Ids that every executor can hold: at 8 bytes each and as much again for the table around them, under 100 MB.
+_HELD_IDS = 5_000_000
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -41,3 +45,13 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def rows_with_ids(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is in ``ids`` (one column of that name, of whole numbers).
+
+    A short list goes to all executors, so that wide rows stay where they are;
+    a longer one is joined by shuffling both.
+    """
+    ids = saved(ids.distinct())
+    return df.join(F.broadcast(ids) if ids.count() <= _HELD_IDS else ids, column, "left_semi")
