@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwise.llm.tables import load
+from cellwise.llm.tables import load, rows_with_ids, saved
 from cellwise.llm.words import WHITE_SPACE, WordHasher, sequence_hashes
 
 WINDOW = 20
@@ -65,7 +65,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """(id, starts) for documents (id, text): the places of windows whose words also start earlier.
 
     Earlier means in a document with a smaller id or before in the same one.
-    A document may have several rows; ``starts`` holds 32-bit numbers.
+    ``starts`` holds 32-bit numbers.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, size // (_BYTES_IN_A_WORD * _AT_ONCE))
@@ -103,19 +103,35 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             later = again[1:][hashes[again[1:]] == hashes[again[:-1]]]
             out.append((ids[later], starts[later]))
         ids, starts = (np.concatenate(x) for x in zip(*out))
+        slots = ids % parts
+        order = np.argsort(slots, kind="stable")
+        names, first = np.unique(slots[order], return_index=True)
+        return pa.table({"slot": names, "ids": _split(ids[order], first), "starts": _split(starts[order], first)})
+
+    def gather(places: pa.Table) -> pa.Table:
+        ids, starts = (np.frombuffer(b"".join(places[c].to_pylist()), kind) for c, kind in (("ids", np.int64), ("starts", np.int32)))
         order = np.argsort(ids, kind="stable")
         names, first = np.unique(ids[order], return_index=True)
-        return pa.table({"id": names, "starts": pa.array([x.tobytes() for x in np.split(starts[order], first[1:])][:len(names)], pa.binary())})
+        return pa.table({"id": names, "starts": _split(starts[order], first)})
+
+    return (docs.select("id", "text").mapInArrow(send, _PACKED)
+            .groupBy("part").applyInArrow(settle, "slot long, ids binary, starts binary")
+            .groupBy("slot").applyInArrow(gather, "id long, starts binary"))
+
 
-    return docs.select("id", "text").mapInArrow(send, _PACKED).groupBy("part").applyInArrow(settle, "id long, starts binary")
+def _split(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    """The bytes of each stretch of ``values`` that begins at ``first``."""
+    return pa.array([x.tobytes() for x in np.split(values, first[1:])][:len(first)], pa.binary())
 
 
-def without_repeats(text: str | None, repeats: list[bytes] | None, window: int = WINDOW) -> tuple[int, list[bytes]]:
+def without_repeats(text: str | None, repeats: bytes | None, copy: bool, window: int = WINDOW) -> tuple[int, list[bytes]]:
     """Number of words of a text, and the words that no repeated window covers."""
     words = (text or "").encode().split()
+    if copy:
+        return len(words), words if len(words) < window else []
     if not repeats:
         return len(words), words
-    covered, starts = np.zeros(len(words) + 1, np.int64), np.frombuffer(b"".join(repeats), np.int32)
+    covered, starts = np.zeros(len(words) + 1, np.int64), np.frombuffer(repeats, np.int32)
     np.add.at(covered, starts, 1)
     np.add.at(covered, starts + window, -1)
     return len(words), list(compress(words, (np.cumsum(covered)[:-1] == 0).tolist()))
@@ -125,22 +141,29 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str
     """(id, n_words, n_removed, kept) for every document; ids are whole numbers, each used once.
 
     ``kept`` holds the words that stay, joined by single spaces.  A text that
-    is null has no words.
+    is null has no words.  Of equal texts only the first is searched; all
+    windows of the others start earlier there.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
-    repeats = repeated_windows(docs.where(F.col("text").isNotNull()), window)
-    repeats = repeats.groupBy("id").agg(F.collect_list("starts").alias("starts"))
+    present = docs.where(F.col("text").isNotNull())
+    same = [F.xxhash64("text"), F.crc32(F.col("text").cast("binary")), F.octet_length("text")]
+    keyed = saved(present.select("id", F.struct(*same).alias("key")))
+    firsts = keyed.groupBy("key").agg(F.min("id").alias("first"))
+    copies = saved(keyed.join(firsts, "key").where(F.col("id") != F.col("first")).select("id"))
+    repeats = repeated_windows(rows_with_ids(present, copies, "id", "left_anti"), window)
     result = pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())])
 
     @F.arrow_udf("struct<n_words:long,n_removed:long,kept:string>")
-    def clean(texts: pa.Array, starts: pa.Array) -> pa.Array:
+    def clean(texts: pa.Array, starts: pa.Array, copies: pa.Array) -> pa.Array:
         out = []
-        for value, repeated in zip(texts, starts):
-            n, kept = without_repeats(value.as_py(), repeated.as_py(), window)
+        for value, repeated, copy in zip(texts, starts, copies):
+            n, kept = without_repeats(value.as_py(), repeated.as_py(), copy.as_py(), window)
             out.append({"n_words": n, "n_removed": n - len(kept), "kept": b" ".join(kept).decode()})
         return pa.array(out, result)
 
-    return docs.join(repeats, "id", "left").select(F.col("id").alias(id_column), clean("text", "starts").alias("r")).select(id_column, "r.*")
+    known = repeats.withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
+    return docs.join(known, "id", "left").select(
+        F.col("id").alias(id_column), clean("text", "starts", F.coalesce("copy", F.lit(False))).alias("r")).select(id_column, "r.*")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,11 +47,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def rows_with_ids(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
-    """Rows of ``df`` whose ``column`` is in ``ids`` (one column of that name, of whole numbers).
+def rows_with_ids(df: DataFrame, ids: DataFrame, column: str, how: str = "left_semi") -> DataFrame:
+    """Rows of ``df`` whose ``column`` is in ``ids`` (one column of that name, of whole numbers), or isn't: ``left_anti``.
 
     A short list goes to all executors, so that wide rows stay where they are;
     a longer one is joined by shuffling both.
     """
     ids = saved(ids.distinct())
-    return df.join(F.broadcast(ids) if ids.count() <= _HELD_IDS else ids, column, "left_semi")
+    return df.join(F.broadcast(ids) if ids.count() <= _HELD_IDS else ids, column, how)
