@@ -32,9 +32,9 @@ def weather_cells(weather: DataFrame, precision: int = 4, drop_null: bool = Fals
 
 
 def hotel_cells(hotels: DataFrame, gazetteer: DataFrame, keep_text: bool = False,
-                precision: int = 4) -> DataFrame:
-    """Repaired hotels (missing axes from the gazetteer, else 0) with ``h_geohash``."""
-    repaired = backfill_coordinates(hotels, gazetteer, keep_text=keep_text)
+                precision: int = 4, default: float | None = 0.0) -> DataFrame:
+    """Repaired hotels (missing axes from the gazetteer, else ``default``) with ``h_geohash``."""
+    repaired = backfill_coordinates(hotels, gazetteer, keep_text=keep_text, default=default)
     if keep_text:
         staged = repaired.withColumns({"__hlat": parse_coordinate("Latitude"),
                                        "__hlng": parse_coordinate("Longitude")})
@@ -55,10 +55,14 @@ def hotel_side_bytes(hotels: DataFrame) -> int:
 
 
 def enrich(weather: DataFrame, hotels: DataFrame, gazetteer: DataFrame, keep_text: bool = False,
-           broadcast_limit: int = DEFAULT_BROADCAST_LIMIT, precision: int = 4) -> DataFrame:
-    """Weather rows paired with the repaired hotels of their cell (left join)."""
+           broadcast_limit: int = DEFAULT_BROADCAST_LIMIT, precision: int = 4,
+           default: float | None = 0.0) -> DataFrame:
+    """Weather rows paired with the repaired hotels of their cell (left join).
+
+    An axis that stays unknown becomes ``default``; with None such hotels have no cell and join nothing.
+    """
     w = weather_cells(weather, precision)
-    h = hotel_cells(hotels, gazetteer, keep_text=keep_text, precision=precision)
+    h = hotel_cells(hotels, gazetteer, keep_text=keep_text, precision=precision, default=default)
     h_bytes = hotel_side_bytes(hotels) if broadcast_limit > 0 else None
     joined = join_on_cell(w, h, "w_geohash", "h_geohash", how="left", precision=precision,
                           broadcast_limit=broadcast_limit, right_bytes=h_bytes)

@@ -352,8 +352,8 @@ def hotel_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fold(c: str) -> Column:
-    """Outer white space (Unicode) removed and letters lower-cased."""
-    return F.lower(F.regexp_replace(F.col(c), r"(?U)^\s+|\s+$", ""))
+    """Outer white space (Unicode) removed and case folded, so that ``ß`` equals ``SS`` and both small sigmas are one."""
+    return F.translate(F.lower(F.upper(F.regexp_replace(F.col(c), r"(?U)^\s+|\s+$", ""))), "ς", "σ")
 
 
 def hotels_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,14 +19,17 @@ from cellwise.plans.enrichment import enrich
 from cellwise.plans.hotel_queries import hotel_reason, hotels_in_areas
 from cellwise.plans.weather_queries import weather_reason
 from cellwise.sources.files import (read_hotels_csv, read_parquet, read_weather, write_by_day, write_csv,
-                                    write_csv_by, write_parquet, write_parquet_by)
+                                    write_csv_by, write_day, write_parquet, write_parquet_by)
 
 
 def enrich_weather_job(spark: SparkSession, hotels: str, weather: str, gazetteer: str, output: str,
-                       keep_text: bool = False) -> int:
-    """Enrich weather with the hotels of its cell; write Parquet to ``output``; return rows written."""
+                       keep_text: bool = False, default: float | None = 0.0) -> int:
+    """Enrich weather with the hotels of its cell; write Parquet to ``output``; return rows written.
+
+    Hotels of unknown position lie at ``default`` on the missing axis; with None they join no weather.
+    """
     result = enrich(read_weather(spark, weather), read_hotels_csv(spark, hotels),
-                    read_parquet(spark, gazetteer), keep_text=keep_text)
+                    read_parquet(spark, gazetteer), keep_text=keep_text, default=default)
     return write_parquet(result, output)
 
 
@@ -34,15 +37,15 @@ def enrich_weather_by_day_job(spark: SparkSession, hotels: str, weather: str, ga
                               day: dt.date) -> int:
     """Recompute enrichment for one observation day and replace only that day in ``output``.
 
-    The stored result is laid out in year=/month=/day= folders; dynamic
-    partition overwrite swaps in the day's folder, so reruns and restarts
-    leave exactly one copy of it and every other day untouched.  The day
+    The stored result is laid out in year=/month=/day= folders, and the day's
+    folder is written anew, also if no weather is left for it.  So reruns and
+    restarts leave exactly one copy of it and every other day untouched.  The day
     filter reaches the weather scan (and prunes its folders when the input
     is laid out by day).
     """
     w = on_day(read_weather(spark, weather), day)
     result = enrich(w, read_hotels_csv(spark, hotels), read_parquet(spark, gazetteer))
-    return write_by_day(result, output)
+    return write_day(result, output, day)
 
 
 def extract_hotels_job(spark: SparkSession, hotels: str, samples: str, box: Box = NORTH_ITALY,
@@ -66,9 +69,9 @@ def export_country_job(spark: SparkSession, hotels: str, output: str, country: s
 
 
 def export_by_country_job(spark: SparkSession, hotels: str, output: str) -> int:
-    """Every country's hotels at once, under ``Country=<code>`` folders of ``output``."""
+    """Every country's hotels at once, all columns, under ``code=<Country>`` folders of ``output``."""
     h = read_hotels_csv(spark, hotels).where(F.col("Country").isNotNull())
-    return write_csv_by(h, output, "Country")
+    return write_csv_by(h.withColumn("code", F.col("Country")), output, "code")
 
 
 def extract_by_area_job(spark: SparkSession, hotels: str, areas: str, output: str) -> int:

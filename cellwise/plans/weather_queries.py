@@ -21,7 +21,7 @@ from cellwise.functions.geohash import geohash_sql, with_cell_bounds, with_geoha
 from cellwise.operators.filters import NORTH_ITALY, SAMPLE_DAY, Box, in_box, on_day
 from cellwise.operators.cells import DEFAULT_BROADCAST_LIMIT
 from cellwise.plans import tables
-from cellwise.sources.files import WEATHER_COLUMNS
+from cellwise.sources.files import WEATHER_COLUMNS, conform_weather
 
 _W_COLS = ", ".join(WEATHER_COLUMNS)
 _W_CELL = geohash_sql("lat", "lng", 4)
@@ -119,8 +119,14 @@ EXTRACT_WEATHER_SQL = f"{FILTER_BBOX_SQL} AND year = 2017 AND month = 8 AND day
 
 def sample_weather(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
                    seed: int = 42) -> DataFrame:
-    """A reproducible Bernoulli sample: each row kept independently with ``fraction``."""
-    return tables.weather(spark, tables_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A reproducible Bernoulli sample: each row kept independently with ``fraction``.
+
+    A row is judged by a hash of the seed and its place in its file, so the
+    sample doesn't depend on how the files are split among tasks.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    kept = F.pmod(place, F.lit(1 << 40)) < F.lit(int(fraction * (1 << 40)))
+    return conform_weather(tables.load(spark, tables_dir, "weather").where(kept))
 
 
 # ------------------------------------------------------------------ quality
@@ -263,10 +269,10 @@ def approx_distinct_points_per_day(spark: SparkSession, tables_dir: str, lg_k: i
     A sketch of 2^lg_k registers (a few KB) per day; small days stay in the
     sketch's exact list mode.
     """
-    w = tables.weather(spark, tables_dir).where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
-    point = F.xxhash64(F.col("lat"), F.col("lng"))
-    return w.groupBy("year", "month", "day").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(point, lg_k)).alias("points_est"))
+    point = F.when(F.col("lat").isNotNull() & F.col("lng").isNotNull(), F.xxhash64(F.col("lat"), F.col("lng")))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(point, lg_k))
+    return tables.weather(spark, tables_dir).groupBy("year", "month", "day").agg(
+        F.coalesce(estimate, F.lit(0)).alias("points_est"))
 
 
 # --------------------------------------------------------- cell statistics

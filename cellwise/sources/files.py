@@ -9,8 +9,10 @@ no second pass over the input is needed.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,6 +93,29 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a Parquet table; any error but a missing one is raised."""
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+
+
+def stored_days(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame | None:
+    """The part of a table laid out by day that covers the days of ``rows``; None if there is no table yet.
+
+    The days are listed first, so that only their folders are read.
+    """
+    if not path_exists(spark, path):
+        return None
+    number = F.col("year") * 10000 + F.col("month") * 100 + F.col("day")
+    days = [r[0] for r in rows.select(number).distinct().collect()]
+    return spark.read.parquet(path).where(number.isin(days))
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> int:
     """Write ``df`` as Parquet (replacing ``path`` by default); return rows written."""
     obs = Observation(f"rows_{uuid.uuid4().hex}")
@@ -114,7 +139,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
 
 
 def write_csv_by(df: DataFrame, path: str, column: str) -> int:
-    """Write headered CSV under one ``column=value`` folder per value; replace ``path``.
+    """Write headered CSV under one ``column=value`` folder per value, without that column; replace ``path``.
 
     Each task writes at most one file per value it holds, so a value holding
     a large share of the rows is still written by many tasks in parallel.
@@ -133,6 +158,12 @@ def write_parquet_by(df: DataFrame, path: str, column: str) -> int:
     return int(obs.get["rows"])
 
 
+def write_day(df: DataFrame, path: str, day: dt.date) -> int:
+    """Replace one day of a table laid out by day with ``df``, also if ``df`` is empty; return rows written."""
+    folder = f"{path.rstrip('/')}/year={day.year}/month={day.month}/day={day.day}"
+    return write_parquet(df.drop(*DAY_COLUMNS), folder)
+
+
 def write_by_day(df: DataFrame, path: str) -> int:
     """Write Parquet in year=/month=/day= folders, replacing only the days present.
 

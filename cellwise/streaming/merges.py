@@ -15,15 +15,7 @@ from pyspark.sql import functions as F
 
 from cellwise.plans.weather_queries import latest_per_point_day
 from cellwise.session import work_path
-from cellwise.sources.files import DAY_COLUMNS, WEATHER_COLUMNS, conform_weather, write_by_day, write_parquet
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+from cellwise.sources.files import WEATHER_COLUMNS, conform_weather, stored_days, write_by_day, write_parquet
 
 
 def merge_latest(spark: SparkSession, increment: DataFrame, table: str) -> int:
@@ -34,10 +26,8 @@ def merge_latest(spark: SparkSession, increment: DataFrame, table: str) -> int:
     read), then swapped into ``table`` with dynamic partition overwrite.
     """
     inc = conform_weather(increment).where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
-    if _exists(spark, table):
-        days = inc.select(*DAY_COLUMNS).distinct()
-        stored = conform_weather(spark.read.parquet(table)).join(F.broadcast(days), DAY_COLUMNS, "left_semi")
-        inc = inc.unionByName(stored)
+    if (stored := stored_days(spark, table, inc)) is not None:
+        inc = inc.unionByName(conform_weather(stored))
     staged = work_path(spark, "merge-latest")
     write_parquet(latest_per_point_day(inc), staged)
     return write_by_day(spark.read.parquet(staged).select(*WEATHER_COLUMNS), table)
