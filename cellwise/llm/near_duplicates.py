@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwise.llm.tables import load, rows_with_ids, saved
+from cellwise.llm.tables import gathered, load, rows_with_ids, saved
 from cellwise.llm.words import WHITE_SPACE, WordHasher, mixed, sequence_hashes
 from cellwise.operators.grouping import connected_components
 
@@ -135,21 +135,21 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     members = chosen.select("id", "n", F.explode("bands").alias("bucket"))
     shared = (members.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("b"))
               .where(F.col("a") < F.col("b")).select("bucket"))
-    members = saved(members.join(shared, "bucket"))
+    members = gathered(members.join(shared, "bucket"))
     # The member with most buckets in common with others is closest to the text they all come from.
     common = members.groupBy("id").agg(F.count(F.lit(1)).alias("common"))
     first = _with_hubs(members.join(common, "id").withColumn("component", F.col("id")), F.col("common"), percent)
     links = similar_pairs(saved(first), docs, percent)
     rounds = 0
     while True:
-        links = saved(links)
+        links = gathered(links)
         nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-        components = saved(connected_components(nodes, links))
+        components = connected_components(nodes, links)
         placed = (members.join(components.withColumnRenamed("node", "id"), "id", "left")
                   .withColumn("component", F.coalesce("component", "id")))
         split = (placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"),
                                               F.count(F.lit(1)).alias("size")).where(F.col("a") < F.col("b")))
-        placed = saved(placed.join(split.select("bucket", "size"), "bucket"))
+        placed = gathered(placed.join(split.select("bucket", "size"), "bucket"))
         pairs = _with_hubs(placed.where(F.col("size") > _SMALL_BUCKET), F.xxhash64("id", F.lit(rounds)), percent)
         if not rounds:
             pairs = pairs.union(_all_pairs(placed.where(F.col("size") <= _SMALL_BUCKET), percent)).distinct()

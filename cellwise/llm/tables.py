@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 #: Ids that every executor can hold: at 8 bytes each and as much again for the table around them, under 100 MB.
 _HELD_IDS = 5_000_000
+#: Rows of a few numbers that make up a task.
+_NARROW_ROWS = 500_000
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -40,6 +42,12 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def gathered(df: DataFrame) -> DataFrame:
+    """``df`` saved, to be read in as few tasks as its narrow rows fill; for small tables that are shuffled again and again."""
+    df = saved(df)
+    return df.coalesce(1 + df.count() // _NARROW_ROWS)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` as Parquet in a new folder of the shared one, read back."""
     path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
