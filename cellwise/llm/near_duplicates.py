@@ -156,7 +156,9 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
         found = saved(similar_pairs(saved(pairs), docs, percent))
         if found.isEmpty():
             break
-        links, rounds = links.union(found), rounds + 1
+        # A component goes on as one link for each member, however many links have made it.
+        known = components.where("node <> component").select(F.col("node").alias("src"), F.col("component").alias("dst"))
+        links, rounds = known.union(found), rounds + 1
 
     groups = sets.join(components.withColumnRenamed("node", "id"), "id", "left").select(
         "set_key", F.coalesce("component", "id").alias("component"))
