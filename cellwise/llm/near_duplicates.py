@@ -9,8 +9,9 @@ their full sets are similar enough.
 Documents with equal sets are represented by one of them.  In a bucket (the
 documents that agree on one band) each member is first compared with one hub,
 so a large group of near copies makes as many comparisons as it has members.
-Small buckets that stay split into several components are then compared pair
-by pair, and large ones with other hubs, for as long as that finds new links.
+In buckets that stay split into several components every pair from different
+components is then compared: pair by pair in small buckets, and in large ones
+a block of members against another, which gives links and no rows for pairs.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ BANDS, ROWS = 50, 5
 _RING = 1 << 20
 _AT_ONCE = 2_000
 _SMALL_BUCKET = 32
+#: Shingles that a block of members holds on average; each member counts as so many more.
+_BLOCK_SHINGLES, _MEMBER_SHINGLES = 500_000, 200
+_COLUMNS = 1024
 _hasher = WordHasher(WHITE_SPACE, fold_case=True)
 
 
@@ -95,12 +99,17 @@ def _minhash(coordinates: int) -> CirculantMinHash:
     return _minhashes[coordinates]
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """The (src, dst) rows of ``pairs`` whose full shingle sets reach the similarity; ``docs`` has id, n and text."""
+def _full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(id, shingles) of the documents in ``ids``: the hashes of the whole set, sorted, 8 bytes each."""
     @F.arrow_udf("binary")
     def full_set(texts: pa.Array) -> pa.Array:
         return pa.array([shingles(value.as_py()).tobytes() for value in texts], pa.binary())
 
+    return rows_with_ids(docs, ids, "id").select("id", full_set("text").alias("shingles"))
+
+
+def similar_pairs(pairs: DataFrame, docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """The (src, dst) rows of ``pairs`` whose full shingle sets reach the similarity; ``docs`` has id, n and text."""
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
@@ -113,7 +122,7 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, percent: int = SIMILARITY_P
         return pa.array(out)
 
     asked = pairs.select(F.explode(F.array("src", "dst")).alias("id"))
-    sets = saved(rows_with_ids(docs, asked, "id").select("id", full_set("text").alias("shingles")))
+    sets = saved(_full_sets(docs, asked))
     src, dst = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"{x}_set")) for x in ("src", "dst"))
     return pairs.join(src, "src").join(dst, "dst").where(similar("src_set", "dst_set")).select("src", "dst")
 
@@ -139,26 +148,21 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     # The member with most buckets in common with others is closest to the text they all come from.
     common = members.groupBy("id").agg(F.count(F.lit(1)).alias("common"))
     first = _with_hubs(members.join(common, "id").withColumn("component", F.col("id")), F.col("common"), percent)
-    links = similar_pairs(saved(first), docs, percent)
-    rounds = 0
-    while True:
-        links = gathered(links)
-        nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-        components = connected_components(nodes, links)
-        placed = (members.join(components.withColumnRenamed("node", "id"), "id", "left")
-                  .withColumn("component", F.coalesce("component", "id")))
-        split = (placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"),
-                                              F.count(F.lit(1)).alias("size")).where(F.col("a") < F.col("b")))
-        placed = gathered(placed.join(split.select("bucket", "size"), "bucket"))
-        pairs = _with_hubs(placed.where(F.col("size") > _SMALL_BUCKET), F.xxhash64("id", F.lit(rounds)), percent)
-        if not rounds:
-            pairs = pairs.union(_all_pairs(placed.where(F.col("size") <= _SMALL_BUCKET), percent)).distinct()
-        found = saved(similar_pairs(saved(pairs), docs, percent))
-        if found.isEmpty():
-            break
-        # A component goes on as one link for each member, however many links have made it.
-        known = components.where("node <> component").select(F.col("node").alias("src"), F.col("component").alias("dst"))
-        links, rounds = known.union(found), rounds + 1
+    components = _components(gathered(similar_pairs(saved(first), docs, percent)))
+
+    placed = (members.join(components.withColumnRenamed("node", "id"), "id", "left")
+              .withColumn("component", F.coalesce("component", "id")))
+    parts = placed.groupBy("bucket", "component").agg(
+        F.count(F.lit(1)).alias("part"), F.sum(F.col("n") + _MEMBER_SHINGLES).alias("weight"))
+    largest = F.max(F.struct("part", "component", "weight"))
+    split = (parts.groupBy("bucket").agg(F.sum("part").alias("size"), F.sum("weight").alias("weight"), largest.alias("main"))
+             .where(F.col("main.part") < F.col("size")))
+    placed = gathered(placed.join(split, "bucket"))
+    small, large = (placed.where(x) for x in (F.col("size") <= _SMALL_BUCKET, F.col("size") > _SMALL_BUCKET))
+    found = similar_pairs(saved(_all_pairs(small, percent)), docs, percent).union(_links_in_blocks(large, docs, percent))
+    # A component goes on as one link for each member, however many links have made it.
+    known = components.where("node <> component").select(F.col("node").alias("src"), F.col("component").alias("dst"))
+    components = _components(gathered(known.union(found)))
 
     groups = sets.join(components.withColumnRenamed("node", "id"), "id", "left").select(
         "set_key", F.coalesce("component", "id").alias("component"))
@@ -168,6 +172,10 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
                     (component == F.col("id")).alias("kept")))
 
 
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), links)
+
+
 def _near_in_size(percent: int) -> Column:
     """Sets can only be similar enough if their sizes are."""
     return 100 * F.least("src_n", "dst_n") >= percent * F.greatest("src_n", "dst_n")
@@ -192,6 +200,69 @@ def _all_pairs(members: DataFrame, percent: int) -> DataFrame:
             .select("src", "dst").distinct())
 
 
+def _links_in_blocks(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """(src, dst): links between the components of each bucket, at least one for a member and a component it is linked to.
+
+    Members outside the largest component meet all members, a block of each at
+    a time.  A task holds two blocks, however large the bucket is.
+    """
+    @F.arrow_udf("array<struct<src:long,dst:long>>")
+    def links(strays: pa.Array, others: pa.Array) -> pa.Array:
+        out = []
+        for left, right in zip(strays, others):
+            left, right = left.values, right.values
+            shared, sizes = shared_counts(left.field("shingles"), right.field("shingles")), right.field("n").to_numpy()
+            ids, components = right.field("id").to_numpy(), right.field("component").to_numpy()
+            found = []
+            for row, src, n, component in zip(shared, *(left.field(x).to_numpy() for x in ("id", "n", "component"))):
+                linked = np.flatnonzero((100 * row >= percent * (n + sizes - row)) & (components != component))
+                _, first = np.unique(components[linked], return_index=True)
+                found += [{"src": src, "dst": dst} for dst in ids[linked[first]]]
+            out.append(found)
+        return pa.array(out, pa.list_(pa.struct([("src", pa.int64()), ("dst", pa.int64())])))
+
+    strays, others = (F.ceil(x / _BLOCK_SHINGLES) for x in (F.col("weight") - F.col("main.weight"), F.col("weight")))
+
+    def place(stray: bool, a: Column, b: Column) -> Column:
+        return F.struct(F.lit(stray).alias("stray"), a.alias("a"), b.alias("b"))
+
+    own_a, own_b = (F.pmod(F.xxhash64("id"), x) for x in (strays, others))
+    as_other = F.transform(F.sequence(F.lit(0), strays - 1), lambda a: place(False, a, own_b))
+    as_stray = F.transform(F.sequence(F.lit(0), others - 1), lambda b: place(True, own_a, b))
+    places = F.when(F.col("component") == F.col("main.component"), as_other).otherwise(F.concat(as_other, as_stray))
+    rows = (members.select("bucket", "id", "n", "component", F.explode(places).alias("at"))
+            .join(saved(_full_sets(docs, members.select("id"))), "id"))
+    row = F.struct("id", "n", "component", "shingles")
+    blocks = rows.groupBy("bucket", "at.a", "at.b").agg(F.collect_list(F.when(F.col("at.stray"), row)).alias("strays"),
+                                                        F.collect_list(F.when(~F.col("at.stray"), row)).alias("others"))
+    return blocks.select(F.explode(links("strays", "others")).alias("link")).select("link.*")
+
+
+def shared_counts(left: pa.BinaryArray, right: pa.BinaryArray) -> np.ndarray:
+    """How many hashes each set on the left has in common with each on the right."""
+    sides = []
+    for sets in (left, right):
+        arrays = [np.frombuffer(x.as_buffer(), np.uint64) for x in sets]
+        owners = np.repeat(np.arange(len(arrays)), [len(x) for x in arrays])
+        hashes = np.concatenate([np.zeros(0, np.uint64), *arrays])
+        order = np.argsort(hashes)
+        sides.append((hashes[order], owners[order]))
+    common = np.intersect1d(sides[0][0], sides[1][0])
+    counts = np.zeros((len(left), len(right)), np.int64)
+    for start in range(0, len(common), _COLUMNS):
+        columns = common[start:start + _COLUMNS]
+        holds = []
+        for (hashes, owners), sets in zip(sides, (left, right)):
+            low, high = np.searchsorted(hashes, columns[0]), np.searchsorted(hashes, columns[-1], "right")
+            column = np.minimum(np.searchsorted(columns, hashes[low:high]), len(columns) - 1)
+            known = columns[column] == hashes[low:high]
+            table = np.zeros((len(sets), len(columns)), np.float32)
+            table[owners[low:high][known], column[known]] = 1
+            holds.append(table)
+        counts += (holds[0] @ holds[1].T).astype(np.int64)
+    return counts
+
+
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all ``documents``: doc_id, n_shingles, component_id, kept."""
     return near_duplicate_groups(load(spark, tables_dir, "documents"))

@@ -6,8 +6,9 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
-from cellwise.llm.near_duplicates import CirculantMinHash, document_near_duplicates, near_duplicate_groups
+from cellwise.llm.near_duplicates import CirculantMinHash, document_near_duplicates, near_duplicate_groups, shared_counts
 
 
 def shingle_set(text):
@@ -75,3 +76,23 @@ def test_signature_estimates_similarity():
     values = rng.integers(0, 2**64, 1300, np.uint64)
     estimate = np.mean(minhash(values[:1000]) == minhash(values[300:]))
     assert abs(estimate - 700 / 1300) < 0.12
+
+
+def test_shared_counts_equal_set_intersections():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 3000, n, np.uint64)) for n in (0, 1, 500, 2500, 2500, 9000)]
+    blocks = [pa.array([x.tobytes() for x in part], pa.binary()) for part in (sets[:4], sets[2:])]
+    expected = [[len(np.intersect1d(a, b)) for b in sets[2:]] for a in sets[:4]]
+    assert shared_counts(*blocks).tolist() == expected
+
+
+def test_large_bucket_in_two_halves_is_joined_by_its_one_link(spark):
+    """Two families of copies that share a bucket are linked only through a text between them."""
+    words = [f"w{i}" for i in range(240)]
+    near = [words[:200] + [f"a{i}"] for i in range(40)] + [words[:160] + words[200:] + [f"b{i}"] for i in range(40)]
+    between = [words[:180] + words[200:220]]
+    texts = {i: " ".join(t) for i, t in enumerate(near + between)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = result(near_duplicate_groups(docs))
+    assert found == groups_by_brute_force(texts)
+    assert {component for _, component, _ in found.values()} == {0}
