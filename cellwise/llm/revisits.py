@@ -84,11 +84,12 @@ def resolve_revisits(records: DataFrame, in_a_stretch: int = _CAPTURES_IN_A_STRE
     found = saved(found.select(F.col("id").alias("record_id"), F.col("source.id").alias("source_id"), same.alias("__same")))
 
     stored = records.select(F.col("record_id").alias("source_id"), F.col("headers").alias("__headers"), F.col("body").alias("__body"))
-    content = found.where("__same").join(stored, "source_id").select("record_id", "__headers", "__body")
     others = records.where(~F.col("status").eqNullSafe(NOT_MODIFIED)).withColumns(
         {"source_id": F.lit(None).cast("long"), "resolution": F.lit("none")})
-    answers = (records.where(F.col("status") == NOT_MODIFIED).drop("source_id", "resolution")
-               .join(found, "record_id", "left").join(content, "record_id", "left"))
+    answers = records.where(F.col("status") == NOT_MODIFIED).drop("source_id", "resolution").join(found, "record_id", "left")
+    same = F.coalesce("__same", F.lit(False))
+    # Bodies come last, so that they are sent once, and only answers that need one take part.
+    answers = answers.where(same).join(stored, "source_id").unionByName(answers.where(~same), allowMissingColumns=True)
     own = F.coalesce("headers", F.create_map().cast("map<string,string>"))
     permitted = F.map_filter(own, lambda k, v: ~F.lower(k).isin(FIXED_HEADERS))
     names = F.transform(F.map_keys(permitted), F.lower)
