@@ -10,10 +10,12 @@ hotel table.  Two physical strategies:
 * **Salted shuffle join** otherwise.  A cell's work is the product of its
   rows on both sides, so one busy cell can hold a large share of the output.
   Per-cell row counts (one pre-aggregated row per cell, at most ``32^p``
-  cells) decide how many salts each cell gets; left rows of a salted cell
-  are spread over the salts by a hash of the whole row, and right rows of
-  that cell are copied once per salt.  Every (cell, salt) task then carries
-  a bounded share of the cell's output.
+  cells) decide how many salts each cell gets; left rows of a cell are
+  spread over its salts by a hash of the whole row, and right rows of that
+  cell are copied once per salt.  Every (cell, salt) task then carries a
+  bounded share of the cell's output.  Left rows without a partner (no cell,
+  or a cell that the right side lacks) may go to any task, so the hash alone
+  places them.
 """
 
 from __future__ import annotations
@@ -31,22 +33,21 @@ DEFAULT_ROWS_PER_TASK = 2_000_000
 # at precision 4 there are at most 32^4 = 1,048,576 cells.
 MAX_BROADCAST_CELL_PRECISION = 4
 _ROW_OVERHEAD_BYTES = 16
+_COLUMN_BYTES = 8
+# Places for left rows that have no partner.
+_FREE_SALTS = 1 << 20
 
 
 def measured_bytes(df: DataFrame, extra_row_bytes: int = 0) -> int:
-    """Bytes ``df`` occupies: text lengths plus 8 bytes per other value and row overhead.
+    """Bytes ``df`` occupies: text lengths plus 8 bytes per column and row overhead.
 
     This runs one aggregation over ``df`` (with a partial aggregate per task)
     and returns an exact measure rather than an estimate from file sizes.
     ``extra_row_bytes`` is added per row, for columns a later step appends.
     """
-    parts = []
-    for field in df.schema.fields:
-        if isinstance(field.dataType, T.StringType):
-            parts.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)).cast("long"))
-        else:
-            parts.append(F.lit(8).cast("long"))
-    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + extra_row_bytes).cast("long")
+    parts = [F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)).cast("long")
+             for field in df.schema.fields if isinstance(field.dataType, T.StringType)]
+    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + _COLUMN_BYTES * len(df.columns) + extra_row_bytes).cast("long")
     for p in parts:
         row_bytes = row_bytes + p
     total = df.agg(F.sum(row_bytes).alias("bytes")).first()["bytes"]
@@ -72,7 +73,7 @@ def spread_out(df: DataFrame, always: bool = False) -> DataFrame:
 
 def cell_salts(left: DataFrame, right: DataFrame, left_cell: str, right_cell: str,
                rows_per_task: int) -> DataFrame:
-    """Cells whose join work exceeds one task: (``__salt_cell``, ``__salts``).
+    """Cells that both sides have, with the tasks that share their work: (``__salt_cell``, ``__salts``).
 
     The salt count is ``ceil(left_rows * right_rows / rows_per_task)``,
     capped at the number of left rows of the cell.
@@ -84,8 +85,27 @@ def cell_salts(left: DataFrame, right: DataFrame, left_cell: str, right_cell: st
               .agg(F.count(F.lit(1)).alias("__r_rows")))
     work = F.col("__l_rows") * F.col("__r_rows")
     salts = F.least(F.col("__l_rows"), F.ceil(work / F.lit(rows_per_task))).cast("int")
-    return (lstats.join(rstats, "__salt_cell").select("__salt_cell", salts.alias("__salts"))
-            .where(F.col("__salts") > 1))
+    return lstats.join(rstats, "__salt_cell").select("__salt_cell", salts.alias("__salts"))
+
+
+def salted_join(left: DataFrame, right: DataFrame, left_cell: str, right_cell: str, salts: DataFrame,
+                how: str = "left") -> DataFrame:
+    """Shuffle join on the cell that spreads each cell over several tasks.
+
+    ``salts`` holds every cell that both sides have, as :func:`cell_salts`
+    gives them; it may hold more cells of the right side.
+    """
+    lsalts = salts.select(F.col("__salt_cell").alias("__lsalt_cell"), F.col("__salts").alias("__lsalts"))
+    rsalts = salts.select(F.col("__salt_cell").alias("__rsalt_cell"), F.col("__salts").alias("__rsalts"))
+    places = F.coalesce(F.col("__lsalts"), F.lit(_FREE_SALTS))
+    lkeyed = (left.join(lsalts, left[left_cell] == lsalts["__lsalt_cell"], "left")
+              .withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), places).cast("int"))
+              .drop("__lsalt_cell", "__lsalts"))
+    rkeyed = (right.join(rsalts, right[right_cell] == rsalts["__rsalt_cell"], "left")
+              .withColumn("__rsalt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__rsalts"), F.lit(1)) - 1)))
+              .drop("__rsalt_cell", "__rsalts"))
+    cond = (lkeyed[left_cell] == rkeyed[right_cell]) & (lkeyed["__salt"] == rkeyed["__rsalt"])
+    return lkeyed.join(rkeyed, cond, how).drop("__salt", "__rsalt")
 
 
 def join_on_cell(left: DataFrame, right: DataFrame, left_cell: str, right_cell: str,
@@ -111,16 +131,4 @@ def join_on_cell(left: DataFrame, right: DataFrame, left_cell: str, right_cell:
     salts = cell_salts(left, right, left_cell, right_cell, rows_per_task)
     if precision <= MAX_BROADCAST_CELL_PRECISION:
         salts = F.broadcast(salts)
-    lsalts = salts.withColumnRenamed("__salt_cell", "__lsalt_cell").withColumnRenamed("__salts", "__lsalts")
-    rsalts = salts.withColumnRenamed("__salt_cell", "__rsalt_cell").withColumnRenamed("__salts", "__rsalts")
-
-    left_cols = left.columns
-    lkeyed = (left.join(lsalts, left[left_cell] == lsalts["__lsalt_cell"], "left")
-              .withColumn("__salt", F.when(F.col("__lsalts").isNull(), F.lit(0)).otherwise(
-                  F.pmod(F.xxhash64(*[F.col(c) for c in left_cols]), F.col("__lsalts")).cast("int")))
-              .drop("__lsalt_cell", "__lsalts"))
-    rkeyed = (right.join(rsalts, right[right_cell] == rsalts["__rsalt_cell"], "left")
-              .withColumn("__rsalt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__rsalts"), F.lit(1)) - 1)))
-              .drop("__rsalt_cell", "__rsalts"))
-    cond = (lkeyed[left_cell] == rkeyed[right_cell]) & (lkeyed["__salt"] == rkeyed["__rsalt"])
-    return lkeyed.join(rkeyed, cond, how).drop("__salt", "__rsalt")
+    return salted_join(left, right, left_cell, right_cell, salts, how)

@@ -55,6 +55,21 @@ def test_salted_join_spreads_a_hot_cell(spark):
     assert parts > 1
 
 
+def test_salted_join_spreads_rows_without_a_partner(spark):
+    # Made-up rows: no cell, or one that the right side lacks.
+    left = spark.range(2000).select(F.when(F.col("id") % 2 == 0, F.lit("far")).alias("lc"), F.col("id").alias("lid"))
+    right = spark.createDataFrame([("near", 1)], "rc string, rid long")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = join_on_cell(left, right, "lc", "rc", broadcast_limit=0)
+        parts = out.groupBy("lc", F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(r["count"] for r in parts) == 2000
+    for cell in ("far", None):
+        assert max(r["count"] for r in parts if r["lc"] == cell) < 500
+
+
 def test_day_filter_prunes_partition_folders(spark, small_dir, tmp_path):
     from cellwise.operators.filters import SAMPLE_DAY, on_day
     from cellwise.sources.files import read_weather, write_by_day
