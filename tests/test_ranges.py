@@ -54,6 +54,14 @@ def test_box_join_paths_match_brute_force(spark):
         assert rows_of(got.collect()) == expected, (limit, grid)
 
 
+def test_many_boxes_meet_points_on_the_grid(spark):
+    pts, boxes = _frames(spark)
+    got = box_join(pts, boxes, max_tested=2)
+    assert "BroadcastNestedLoopJoin" not in got._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(got.select("pid", "area_name").collect()) == rows_of(
+        (p[0], b[0]) for p in POINTS for b in BOXES if _inside(p[1], p[2], b))
+
+
 def test_grid_path_has_no_broadcast_or_nested_loop(spark):
     pts, boxes = _frames(spark)
     plan = box_join(pts, boxes, broadcast_limit=0)._jdf.queryExecution().executedPlan().toString()
