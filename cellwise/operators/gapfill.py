@@ -6,8 +6,9 @@ geohash cell on the same day, then the cell's mean for that calendar month,
 then the month's mean over the whole table, then the overall mean.  A row
 takes the most specific level that has training data.  Same-day cells carry
 the day's actual weather; the monthly levels carry climate where no
-neighbour reported that day.  Every level is one grouped aggregate, and
-predicting is a chain of joins against them.
+neighbour reported that day.  The readings are added up once for each point
+and day; every level rolls those sums up, and predicting is a chain of joins
+against the levels.
 """
 
 from __future__ import annotations
@@ -47,9 +48,15 @@ def training_rows(weather: DataFrame) -> DataFrame:
 
 def fit(train: DataFrame) -> dict[str, DataFrame]:
     """One mean table per level, plus ``__overall`` (a one-row table)."""
-    t = _features(train).withColumn("__y", _target())
-    model = {name: t.groupBy(*keys).agg(F.avg("__y").alias(f"__m_{name}")) for name, keys in LEVELS}
-    model["__overall"] = t.agg(F.avg("__y").alias("__m_overall"))
+    sums = (train.groupBy(*LEVELS[0][1]).agg(F.sum(_target()).alias("__sum"), F.count(_target()).alias("__n"))
+            .checkpoint())
+    t = _features(sums)
+
+    def mean(name: str) -> Column:
+        return (F.sum("__sum") / F.nullif(F.sum("__n"), F.lit(0))).alias(f"__m_{name}")
+
+    model = {name: t.groupBy(*keys).agg(mean(name)) for name, keys in LEVELS}
+    model["__overall"] = t.agg(mean("overall"))
     return model
 
 
