@@ -72,6 +72,8 @@ def links_in_block(ids: np.ndarray, weights: np.ndarray, units: np.ndarray, keys
     if len(np.unique(parts)) > 1:
         close &= parts[:, None] != parts[None, :]
     a, b = np.nonzero(close)
+    if not len(a):  # so it is in most buckets
+        return (ids[:0],) * 3
     shared = np.full(len(a), np.iinfo(np.int64).max)
     for column in range(keys.shape[1]):
         same = (keys[a, column, None] == keys[b]).any(axis=1)
