@@ -3,7 +3,10 @@
 A navigation bar or a licence note stands on a large share of a site's pages,
 while ordinary text does not.  For every site, the pages that contain a line
 are divided by the pages of the site; lines above a ratio go from all pages.
-Everything runs as built-in column expressions.
+Copies of one article share their lines too.  A page that has next to no text
+besides common lines is such a copy, so it doesn't count for its lines, and
+the article stays for a later search for duplicates.  Everything runs as
+built-in column expressions.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from cellwise.llm.tables import load, saved
 
 BOILERPLATE_RATIO = 0.05
 LEAST_PAGES = 5
+#: A page with a smaller share of its characters outside common lines is a copy of other pages.
+LEAST_OWN_SHARE = 0.25
 _BROADCAST_ENTRIES = 1_000_000
 
 
@@ -27,14 +32,26 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _with_common(pages: DataFrame, site: str, common: DataFrame) -> DataFrame:
+    """All ``pages`` with __common, the keys that ``common`` (site, lines) has for their site, or none."""
+    common = common.select(F.col("site").alias("__site"), F.col("lines").alias("__lines"))
+    entries = common.agg(F.sum(F.size("__lines"))).first()[0] or 0
+    if entries <= _BROADCAST_ENTRIES:
+        common = F.broadcast(common)
+    joined = pages.join(common, F.col(site).eqNullSafe(F.col("__site")), "left")
+    return joined.withColumn("__common", F.coalesce("__lines", F.array().cast("array<long>"))).drop("__site", "__lines")
+
+
 def boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "text", ratio: float = BOILERPLATE_RATIO,
                       least_pages: int = LEAST_PAGES) -> DataFrame:
     """(site, lines): for each site that has any, the keys of lines on more than ``ratio`` of its pages.
 
     A line must also be on ``least_pages`` pages, so that small sites keep
-    their text.  Blank lines don't count.  A null site is a site of its own.
-    The number of keys of a site is at most its mean number of lines in a
-    page divided by ``ratio``.
+    their text.  Pages that have less than LEAST_OWN_SHARE of their text
+    outside such lines are copies; the lines must be on more than ``ratio``
+    of the site's pages without them, too.  Blank lines don't count.  A null
+    site is a site of its own.  The number of keys of a site is at most its
+    mean number of lines in a page divided by ``ratio``.
     """
     keys = F.array_distinct(F.transform(F.filter(_lines(text), lambda x: F.trim(x) != ""), _key))
     named = pages.select(F.col(site).alias("site"), F.coalesce(keys, F.array().cast("array<long>")).alias("keys"))
@@ -43,7 +60,18 @@ def boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "text"
     counts = saved(entries.groupBy("site", "line").agg(F.count(F.lit(1)).alias("pages")))
     totals = counts.where(F.col("line").isNull()).select(F.col("site").alias("of"), F.col("pages").alias("total"))
     common = counts.where(F.col("line").isNotNull() & (F.col("pages") >= least_pages))
-    return (common.join(totals, F.col("site").eqNullSafe(F.col("of")))
+    common = saved(common.join(totals, F.col("site").eqNullSafe(F.col("of")))
+                   .where(F.col("pages") > ratio * F.col("total"))
+                   .groupBy("site").agg(F.collect_set("line").alias("lines"), F.first("total").alias("total")))
+
+    trimmed = F.transform(_lines(text), lambda x: F.trim(x))
+    own = F.filter(trimmed, lambda x: ~F.array_contains("__common", _key(x)))
+    originals = (_with_common(pages.select(F.col(site).alias("site"), text), "site", common)
+                 .where(F.length(F.array_join(own, "")) >= LEAST_OWN_SHARE * F.length(F.array_join(trimmed, "")))
+                 .select("site", F.explode(F.array_intersect(keys, "__common")).alias("line"))
+                 .groupBy("site", "line").agg(F.count(F.lit(1)).alias("pages")))
+    totals = common.select(F.col("site").alias("of"), "total")
+    return (originals.join(totals, F.col("site").eqNullSafe(F.col("of")))
             .where(F.col("pages") > ratio * F.col("total"))
             .groupBy("site").agg(F.collect_set("line").alias("lines")))
 
@@ -55,20 +83,14 @@ def drop_boilerplate(pages: DataFrame, site: str = "source", text: str = "text",
     The other lines stay as they are and in order.  A null text stays null and
     has no lines; a page of nothing but boilerplate keeps an empty text.
     """
-    common = saved(boilerplate_lines(pages, site, text, ratio, least_pages))
-    common = common.select(F.col("site").alias("__site"), F.col("lines").alias("__common"))
-    entries = common.agg(F.sum(F.size("__common"))).first()[0] or 0
-    if entries <= _BROADCAST_ENTRIES:
-        common = F.broadcast(common)
-    joined = pages.join(common, F.col(site).eqNullSafe(F.col("__site")), "left")
-    none = F.array().cast("array<long>")
-    kept = F.filter(_lines(text), lambda x: ~F.array_contains(F.coalesce("__common", none), _key(x)))
+    joined = _with_common(pages, site, saved(boilerplate_lines(pages, site, text, ratio, least_pages)))
+    kept = F.filter(_lines(text), lambda x: ~F.array_contains("__common", _key(x)))
     lines = F.coalesce(F.size(_lines(text)), F.lit(0))
     return (joined.withColumn("__kept", kept)
             .withColumns({"n_lines": F.when(F.col(text).isNull(), 0).otherwise(lines).cast("long")})
             .withColumn("n_dropped", F.when(F.col(text).isNull(), 0).otherwise(F.col("n_lines") - F.size("__kept")).cast("long"))
             .withColumn(text, F.array_join("__kept", "\n"))
-            .drop("__site", "__common", "__kept"))
+            .drop("__common", "__kept"))
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -95,6 +95,18 @@ def test_boilerplate_of_odd_pages(spark):
     assert drop_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_copies_are_not_boilerplate(spark):
+    # Pages made up for the test: under one menu, copies of an article (some with a line of their own) and other pages.
+    article = "\n".join(f"Sentence {i} of an article that many pages copy." for i in range(8))
+    texts = [f"menu\n{article}"] * 30 + [f"menu\n{article}\nseen {i} times" for i in range(10)]
+    texts += [f"menu\nA page about subject {i}." for i in range(60)] + ["menu"]
+    docs = spark.createDataFrame([(i, "s", t) for i, t in enumerate(texts)], "doc_id long, source string, text string")
+    got = {r.doc_id: r.text for r in drop_boilerplate(docs).collect()}
+    assert got == {i: "\n".join(t.split("\n")[1:]) for i, t in enumerate(texts)}
+    # Without any other page nothing tells a menu from the article.
+    assert {r.text for r in drop_boilerplate(docs.where("doc_id < 30")).collect()} == {texts[0]}
+
+
 def test_quality_of_held_out_documents(spark, middle_dir):
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{middle_dir}/labels.parquet").collect()}
     rows = document_quality(spark, middle_dir).collect()
