@@ -9,8 +9,10 @@ missed something.  It joins the proposed ones, and another pass counts what
 has become border through it, until no pass finds a new one.  The sample
 therefore affects only the work, never the result.
 
-Proposed phrases go to all tasks as a bitmap of their hashes, whose size is
-fixed.  Where two hashes share a bit, a few more phrases are counted.
+While phrases are counted, each is only a 64-bit hash, which also tells its
+length; the frequent ones get their words in a last pass.  Proposed phrases
+go to all tasks as a bitmap of their hashes, whose size is fixed.  Where two
+hashes share a bit, a few more phrases are counted.
 """
 
 from __future__ import annotations
@@ -40,7 +42,9 @@ BITS = 27
 _BREAKS, _SPACES = b".,;:!?\n\x0b\x0c\r", b" \t"
 _BLOCK = 4 << 20
 _ROWS_IN_A_TASK = 100_000
-_COUNTED = "lang string, size int, phrase string, hash long, known boolean, count long"
+_NAMED = "hash long, lang string, size int, phrase string"
+#: The low bits of a phrase's hash hold its number of words.
+_SIZE_BITS = np.uint64(7)
 
 
 class Bitmap:
@@ -95,75 +99,91 @@ class _Block:
         at = np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)
         return pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(self._clean[at])).cast(pa.string())
 
-
-def _count_block(lang: str, texts: list[bytes], sizes: tuple[int, ...], proposed: Bitmap | None,
-                 counted: Bitmap | None) -> Iterator[pa.RecordBatch]:
-    block = _Block(texts)
-    seed = np.uint64(int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "big"))
-
-    def rows(size: int, phrase: pa.Array, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        known = np.zeros(len(hashes), bool) if proposed is None else proposed.holds(hashes)
-        return pa.record_batch([pa.repeat(lang, len(hashes)), pa.repeat(pa.scalar(size, pa.int32()), len(hashes)), phrase,
-                                pa.array(hashes.view(np.int64)), pa.array(known), pa.array(counts.astype(np.int64))],
-                               ["lang", "size", "phrase", "hash", "known", "count"])
-
-    if 1 in sizes:
-        yield rows(0, pa.array([""]), np.zeros(1, np.uint64), np.array([len(block.hashes)]))
-    shorter = None
-    for size in range(1, max(sizes) + 1):
-        hashes = sequence_hashes(block.hashes, size) ^ seed
-        if not len(hashes):
-            return
-        if size in sizes:
-            wanted = np.arange(len(hashes))
-            if size > 1:
-                right = block.pieces[:len(hashes)] == block.pieces[size - 1:]
-                parts = proposed.holds(shorter)
-                right &= parts[:-1] & parts[1:]
-                if counted is not None:
-                    parts = counted.holds(shorter)
-                    right &= ~(parts[:-1] & parts[1:])
-                wanted = np.flatnonzero(right)
-            found, first, counts = np.unique(hashes[wanted], return_index=True, return_counts=True)
-            if len(found):
-                yield rows(size, block.phrases(wanted[first], size), found, counts)
-        shorter = hashes
+    def runs(self, lang: str, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each number of words: the hashes of all word sequences, by their first word, and which of them lie in one piece."""
+        seed = np.uint64(int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "big"))
+        yield 0, np.array([seed & ~_SIZE_BITS]), np.ones(1, bool)
+        for size in range(1, min(longest, len(self.hashes)) + 1):
+            hashes = (sequence_hashes(self.hashes, size) ^ seed) & ~_SIZE_BITS | np.uint64(size)
+            yield size, hashes, self.pieces[:len(hashes)] == self.pieces[size - 1:]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Block]]:
+    """The texts of a task, joined by language into blocks of bounded size."""
+    waiting, held = defaultdict(list), 0
+    for batch in batches:
+        for lang, text in zip(batch[0].to_pylist(), batch[1]):
+            text = (text.as_py() or "").encode()
+            waiting[lang].append(text)
+            held += len(text) + 1
+            if held >= _BLOCK:
+                yield from ((key, _Block(block)) for key, block in waiting.items())
+                waiting, held = defaultdict(list), 0
+    yield from ((key, _Block(block)) for key, block in waiting.items())
 
 
 def count_phrases(texts: DataFrame, sizes: tuple[int, ...], proposed: Bitmap | None = None,
                   counted: Bitmap | None = None) -> DataFrame:
-    """Exact counts of phrases in ``texts`` (lang, text): lang, size, phrase, hash, known, count.
+    """Exact counts of phrases in ``texts`` (lang, text): hash, count.
 
     Of the given ``sizes``, those of two words and more count only if both
     the phrase without its last word and without its first are in
-    ``proposed``, and not both in ``counted``.  ``known`` tells whether the
-    phrase itself is proposed.  With size 1 there is a row of size 0 for each
-    language, with the number of its words.
+    ``proposed``, and not both in ``counted``.  Size 0 stands for all words
+    of a language together.
     """
-    context = texts.sparkSession.sparkContext
-    shared = context.broadcast((proposed, counted))
+    shared = texts.sparkSession.sparkContext.broadcast((proposed, counted))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, held = defaultdict(list), 0
+        inside, done = shared.value
+        for lang, block in _blocks(batches):
+            shorter = None
+            for size, hashes, right in block.runs(lang, max(sizes)):
+                if size in sizes:
+                    if size > 1:
+                        parts = inside.holds(shorter)
+                        right &= parts[:-1] & parts[1:]
+                        if done is not None:
+                            parts = done.holds(shorter)
+                            right &= ~(parts[:-1] & parts[1:])
+                    found, counts = np.unique(hashes[right], return_counts=True)
+                    counts = counts if size else np.array([len(block.hashes)])
+                    yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(counts.astype(np.int64))], ["hash", "count"])
+                shorter = hashes
+
+    return texts.mapInArrow(count, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
+
+
+def with_words(found: DataFrame, texts: DataFrame, longest: int, bits: int) -> DataFrame:
+    """The phrases ``found`` (hash, count) as lang, size, phrase, count."""
+    shared = texts.sparkSession.sparkContext.broadcast(bitmap(found, bits))
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, block in _blocks(batches):
+            for size, hashes, right in block.runs(lang, longest):
+                at = np.flatnonzero(right)
+                at = at[shared.value.holds(hashes[at])]
+                values, first = np.unique(hashes[at], return_index=True)
+                phrases = block.phrases(at[first], size) if size else pa.array([""] * len(values), pa.string())
+                yield pa.record_batch([pa.array(values.view(np.int64)), pa.repeat(lang, len(values)),
+                                       pa.repeat(pa.scalar(size, pa.int32()), len(values)), phrases], ["hash", "lang", "size", "phrase"])
+
+    return found.join(texts.mapInArrow(name, _NAMED).distinct(), "hash").select("lang", "size", "phrase", "count")
+
+
+def _outside(found: DataFrame, known: Bitmap) -> DataFrame:
+    """Rows of ``found`` whose hash isn't in the bitmap."""
+    shared = found.sparkSession.sparkContext.broadcast(known)
+
+    def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lang, text in zip(batch[0].to_pylist(), batch[1]):
-                text = (text.as_py() or "").encode()
-                waiting[lang].append(text)
-                held += len(text) + 1
-                if held >= _BLOCK:
-                    for key, block in waiting.items():
-                        yield from _count_block(key, block, sizes, *shared.value)
-                    waiting, held = defaultdict(list), 0
-        for key, block in waiting.items():
-            yield from _count_block(key, block, sizes, *shared.value)
+            yield batch.filter(pa.array(~shared.value.holds(batch.column("hash").to_numpy().view(np.uint64))))
 
-    return (texts.mapInArrow(count, _COUNTED).groupBy("lang", "size", "phrase")
-            .agg(F.max("hash").alias("hash"), F.max("known").alias("known"), F.sum("count").alias("count")))
+    return found.mapInArrow(missing, found.schema)
 
 
 def frequent_phrases(docs: DataFrame, lang: str = "lang", text: str = "text", least: int = LEAST_COUNT,
                      longest: int = LONGEST, sample: float = SAMPLE, bits: int = BITS, seed: int = 1) -> DataFrame:
-    """Every phrase of up to ``longest`` words with at least ``least`` occurrences in its language, with its exact count.
+    """Every phrase of up to ``longest`` (at most 7) words with at least ``least`` occurrences in its language, with its exact count.
 
     Columns: lang, size, phrase, count.  A row of size 0 gives the words of
     each language (also only from ``least`` on).
@@ -173,16 +193,17 @@ def frequent_phrases(docs: DataFrame, lang: str = "lang", text: str = "text", le
     lowered = max(2, int(least * sample / 2))
     proposals, proposed = None, None
     for size in range(1, longest):
-        found = saved(count_phrases(some, (size,), proposed).where((F.col("count") >= lowered) & (F.col("size") > 0)).select("hash"))
+        found = written(count_phrases(some, (size,), proposed).where(F.col("count") >= lowered).select("hash"), "proposals")
         proposals = found if proposals is None else proposals.unionByName(found)
         proposed = bitmap(proposals, bits)
-    out, counted, sizes = None, None, tuple(range(1, longest + 1))
+    out, counted, sizes = None, None, tuple(range(longest + 1))
+    extendable = F.col("hash").bitwiseAND(int(_SIZE_BITS)).between(1, longest - 1)
     while True:
         found = written(count_phrases(texts, sizes, proposed, counted).where(F.col("count") >= least), "phrases")
         out = found if out is None else out.unionByName(found)
-        missed = found.where(~F.col("known") & F.col("size").between(1, longest - 1)).select("hash")
+        missed = saved(_outside(found.where(extendable).select("hash"), proposed))
         if missed.isEmpty():
-            return out.select("lang", "size", "phrase", "count")
+            return written(with_words(out, texts, longest, bits), "frequent")
         proposals = proposals.unionByName(missed)
         counted, proposed, sizes = proposed, bitmap(proposals, bits), tuple(range(2, longest + 1))
 
