@@ -36,8 +36,9 @@ RESULTS = 2000
 COVERED_PERCENT = 80
 SAMPLE = 0.2
 NO_LANGUAGE = "und"
-#: The bitmap has two to the power of this many bits, 16 MB; a larger one counts fewer rare phrases in huge corpora.
+#: A bitmap has at most two to the power of this many bits, 16 MB; a larger one counts fewer rare phrases in huge corpora.
 BITS = 27
+_BITS_FOR_A_PHRASE = 32
 
 _BREAKS, _SPACES = b".,;:!?\n\x0b\x0c\r", b" \t"
 _BLOCK = 4 << 20
@@ -61,8 +62,9 @@ class Bitmap:
         return (self._bytes[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & np.uint8(1) == 1
 
 
-def bitmap(phrases: DataFrame, size: int = BITS) -> Bitmap:
-    """The hashes in column ``hash``; what reaches the driver is at most the bitmap itself."""
+def bitmap(phrases: DataFrame, most: int = BITS) -> Bitmap:
+    """The hashes in column ``hash``, in at most 2 ** ``most`` bits; what reaches the driver is no more than the bitmap itself."""
+    size = min(most, max(16, (_BITS_FOR_A_PHRASE * phrases.count()).bit_length()))
     at = F.shiftrightunsigned("hash", 64 - size)
     rows = (phrases.groupBy(F.shiftright(at, 6).alias("slot"))
             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), at.bitwiseAND(F.lit(63)).cast("int"))).alias("bits"))
