@@ -206,8 +206,9 @@ FROM wc LEFT JOIN hc ON wc.cell = hc.cell WHERE wc.cell IS NOT NULL
 
 def hotel_daily_weather(spark: SparkSession, tables_dir: str,
                         broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    """One row per (distinct repaired hotel row, day with weather in its cell).
+    """One row per (hotel, day with weather in its cell).
 
+    Hotel rows that agree in Id, Name and repaired position count once.
     Weather is first reduced to one row per (cell, day) with counts and
     sums, so the join pairs hotels with days, not with every observation.
     """
@@ -218,7 +219,8 @@ def hotel_daily_weather(spark: SparkSession, tables_dir: str,
         F.count(F.lit(1)).alias("observations"),
         F.avg(clean("avg_tmpr_c")).alias("avg_tmpr_c"), F.avg(clean("avg_tmpr_f")).alias("avg_tmpr_f"))
     raw = tables.hotels(spark, tables_dir)
-    h = hotel_cells(raw, tables.gazetteer(spark, tables_dir)).distinct()
+    h = (hotel_cells(raw, tables.gazetteer(spark, tables_dir))
+         .select("Id", "Name", "Latitude", "Longitude", "h_geohash").distinct())
     joined = join_on_cell(per_day, h, "w_geohash", "h_geohash", how="inner",
                           broadcast_limit=broadcast_limit, spread_left=True,
                           right_bytes=hotel_side_bytes(raw) if broadcast_limit > 0 else None)
@@ -231,7 +233,7 @@ def _nan_null(c: str) -> str:
 
 
 HOTEL_DAILY_WEATHER_SQL = f"""
-WITH h AS (SELECT DISTINCT * FROM ({REPAIRED_HOTELS_SQL})),
+WITH h AS (SELECT DISTINCT Id, Name, Latitude, Longitude, h_geohash FROM ({REPAIRED_HOTELS_SQL})),
 d AS (SELECT {_W_CELL} AS cell, year, month, day, count(*) AS observations,
              avg({_nan_null('avg_tmpr_c')}) AS avg_tmpr_c, avg({_nan_null('avg_tmpr_f')}) AS avg_tmpr_f
       FROM weather GROUP BY ALL)
