@@ -47,6 +47,22 @@ def test_daily_cells_go_on_after_a_stop_and_close_days_once(spark, weather, tmp_
     assert same(spark.read.parquet(late).select(*WEATHER_COLUMNS), weather.where(arrived > limit))
 
 
+def test_daily_cells_are_exact_when_the_newest_files_come_first(spark, weather, tmp_path):
+    source, out, late, state = (str(tmp_path / x) for x in ("in", "out", "late", "state"))
+    arrived = F.unix_micros("received_at")
+    middle, latest = weather.select(arrived.alias("t")).agg(F.percentile_approx("t", 0.5), F.max("t")).first()
+    limit = wq.day_number().cast("long") * 86_400_000_000 + 96 * 3_600_000_000
+    for complete, part in ((False, weather.where(arrived > middle)), (True, weather.where(arrived <= middle))):
+        part.coalesce(1).write.mode("append").parquet(source)
+        stream_cell_daily_temperature(spark, source, out, late, state, complete=complete)
+        assert path_exists(spark, out) == complete
+    want = (wq.cell_daily_of(weather.where(arrived <= limit))
+            .withColumn("closed_by", F.when(F.lit(latest) > limit, "lateness").otherwise("end_of_stream")))
+    keys = ["cell", "year", "month", "day", "observations", "points", "closed_by"]
+    assert same(read_cell_daily(spark, out).select(*keys), want.select(*keys))
+    assert same(spark.read.parquet(late).select(*WEATHER_COLUMNS), weather.where(arrived > limit))
+
+
 def test_rerun_of_a_day_without_weather_leaves_no_rows(spark, weather, tmp_path):
     out, day = str(tmp_path / "days"), dt.date(2016, 8, 5)
     for kept in (weather, weather.where("day <> 5")):
