@@ -72,10 +72,15 @@ def expected_lines(rows, ratio, least):
     for _, site, text in rows:
         pages.update({(site, line.strip(" ")) for line in (text or "").split("\n")})
     common = {k for k, n in pages.items() if k[1] and n >= least and n > ratio * total[k[0]]}
-    out = {}
-    for i, site, text in rows:
+    out, whole = {}, set()
+    for i, site, text in sorted(rows, key=lambda r: r[0]):
         lines = [] if text is None else text.split("\n")
         kept = [x for x in lines if (site, x.strip(" ")) not in common]
+        lost = (site, frozenset(x.strip(" ") for x in lines if (site, x.strip(" ")) in common))
+        size = [sum(len(x.strip(" ")) for x in part) for part in (kept, lines)]
+        if size[0] < 0.25 * size[1] and lost not in whole:  # the first page of its kind
+            whole.add(lost)
+            kept = lines
         out[i] = (None if text is None else "\n".join(kept), len(lines), len(lines) - len(kept))
     return out
 
@@ -91,20 +96,22 @@ def test_boilerplate_of_odd_pages(spark):
     rows = [(i, site, t) for site in (None, "s", "t") for i, t in enumerate(texts, {None: 0, "s": 20, "t": 40}[site])]
     docs = spark.createDataFrame([(*r, 1, 2) for r in rows], "doc_id long, source string, text string, site int, lines int")
     got = {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in drop_boilerplate(docs, ratio=0.3).collect()}
-    assert got == expected_lines(rows, 0.3, 5) and got[3] == ("", 1, 1)
+    assert got == expected_lines(rows, 0.3, 5) and got[3] == ("menu", 1, 0) and got[6] == ("", 2, 2)
     assert drop_boilerplate(docs.limit(0)).count() == 0
 
 
-def test_copies_are_not_boilerplate(spark):
-    # Pages made up for the test: under one menu, copies of an article (some with a line of their own) and other pages.
+def test_menus_go_and_copied_articles_stay_once(spark):
+    # Pages made up for the test: a site of long menus and short texts, and one where many pages copy an article.
+    menu = "\n".join(f"Menu entry number {i}" for i in range(12))
     article = "\n".join(f"Sentence {i} of an article that many pages copy." for i in range(8))
-    texts = [f"menu\n{article}"] * 30 + [f"menu\n{article}\nseen {i} times" for i in range(10)]
-    texts += [f"menu\nA page about subject {i}." for i in range(60)] + ["menu"]
-    docs = spark.createDataFrame([(i, "s", t) for i, t in enumerate(texts)], "doc_id long, source string, text string")
-    got = {r.doc_id: r.text for r in drop_boilerplate(docs).collect()}
-    assert got == {i: "\n".join(t.split("\n")[1:]) for i, t in enumerate(texts)}
-    # Without any other page nothing tells a menu from the article.
-    assert {r.text for r in drop_boilerplate(docs.where("doc_id < 30")).collect()} == {texts[0]}
+    pages = [("menus", f"{menu}\nText {i}.") for i in range(100)]
+    pages += [("copies", f"menu\n{article}")] * 30 + [("copies", f"menu\nA page about subject {i}.") for i in range(70)]
+    rows = [(i, *page) for i, page in enumerate(pages)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(5)
+    got = {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in drop_boilerplate(docs).collect()}
+    assert got == expected_lines(rows, 0.05, 5)
+    assert got[0][0] == pages[0][1] and all(got[i][0] == f"Text {i}." for i in range(1, 100))
+    assert got[100][0] == pages[100][1] and got[130][0] == "A page about subject 0."
 
 
 def test_quality_of_held_out_documents(spark, middle_dir):
