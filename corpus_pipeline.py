@@ -22,8 +22,13 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that fill their source; n_chars follows the text."""
-    cleaned = line_dedup.drop_boilerplate(docs).select(docs.columns)
+    """Documents without the lines that fill their source; n_chars follows the text.
+
+    Documents that consist of such lines only leave: one of each kind stays whole.
+    """
+    cleaned = line_dedup.drop_boilerplate(docs)
+    emptied = (F.col("n_dropped") > 0) & (F.trim("text") == "")
+    cleaned = cleaned.where(~F.coalesce(emptied, F.lit(False))).select(docs.columns)
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
