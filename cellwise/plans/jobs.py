@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cellwise.operators.filters import NORTH_ITALY, SAMPLE_DAY, Box, in_box, matches, on_day, text_box_condition
 from cellwise.plans.enrichment import enrich
 from cellwise.plans.hotel_queries import hotel_reason, hotels_in_areas
+from cellwise.plans.place_queries import clean_directory
 from cellwise.plans.weather_queries import weather_reason
 from cellwise.sources.files import (read_hotels_csv, read_parquet, read_weather, write_by_day, write_csv,
                                     write_csv_by, write_day, write_parquet, write_parquet_by)
@@ -80,6 +81,11 @@ def extract_by_area_job(spark: SparkSession, hotels: str, areas: str, output: st
     return write_csv_by(pairs, output, "area_name")
 
 
+def clean_hotels_job(spark: SparkSession, hotels: str, gazetteer: str, output: str) -> int:
+    """The hotel directory with one clean, located row for each Id, as headered CSV in ``output``."""
+    return write_csv(clean_directory(read_hotels_csv(spark, hotels), read_parquet(spark, gazetteer)), output)
+
+
 def _write_split(df: DataFrame, output: str) -> int:
     """Usable rows to ``quarantined=false``, quarantined rows to ``quarantined=true``, in one pass."""
     return write_parquet_by(df.withColumn("quarantined", F.col("reason").isNotNull()), output, "quarantined")
@@ -108,6 +114,7 @@ JOBS = {
     "export_country": export_country_job,
     "export_by_country": export_by_country_job,
     "extract_by_area": extract_by_area_job,
+    "clean_hotels": clean_hotels_job,
     "validate_hotels": validate_hotels_job,
     "validate_weather": validate_weather_job,
     "weather_by_day": weather_by_day_job,
