@@ -9,11 +9,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from cellwise.functions.geohash import geohash_sql
 from cellwise.operators.clustering import density_groups
 from cellwise.plans import enrichment as en
 from cellwise.plans import outlook_queries as oq
 from cellwise.plans import place_queries as plq
-from cellwise.sources.files import HOTEL_COLUMNS
+from cellwise.plans.jobs import JOBS
+from cellwise.sources.files import HOTEL_COLUMNS, read_csv_text, read_hotels_csv, write_csv
 from helpers import assert_same_rows, duck_for
 
 CASES = [
@@ -87,16 +89,27 @@ def test_clean_directory_is_free_of_order_and_repeats(spark, odd_dir):
     hotels = hotels.select(HOTEL_COLUMNS)
     once = plq.clean_directory(hotels, gazetteer)
     twice = plq.clean_directory(hotels.union(hotels).orderBy(F.desc("Name")), gazetteer)
-    assert_free = once.drop("source_rows").exceptAll(twice.drop("source_rows"))
-    assert assert_free.isEmpty() and once.count() == twice.count() == hotels.select("Id").distinct().count()
+    assert once.drop("source_rows").exceptAll(twice.drop("source_rows")).isEmpty()
+    assert once.count() == twice.count() == hotels.select("Id").distinct().count()
     assert twice.agg(F.sum("source_rows")).first()[0] == 2 * hotels.count()
 
 
+def test_clean_directory_is_written_as_csv(spark, odd_dir, tmp_path):
+    source, out = str(tmp_path / "hotels"), str(tmp_path / "clean")
+    write_csv(spark.read.parquet(f"{odd_dir}/hotels.parquet").select(HOTEL_COLUMNS), source)
+    want = plq.clean_directory(read_hotels_csv(spark, source), spark.read.parquet(f"{odd_dir}/gazetteer.parquet"))
+    for _ in range(2):  # a second run replaces the first
+        assert JOBS["clean_hotels"](spark, source, f"{odd_dir}/gazetteer.parquet", out) == want.count()
+    text = want.select([F.col(c).cast("string").alias(c) for c in want.columns])
+    got = read_csv_text(spark, out)
+    assert got.columns == want.columns and got.exceptAll(text).isEmpty() and text.exceptAll(got).isEmpty()
+
+
 def test_forecast_beats_the_last_value_and_reads_no_later_day(spark, small_dir, tmp_path):
     pred = oq.cell_temperature_forecast(spark, small_dir)
     rows = pred.collect()
-    known = duck_for(small_dir).sql(en._W_CELL and f"""
-        SELECT {en._W_CELL} AS cell, make_date(year, month, day) AS date,
+    known = duck_for(small_dir).sql(f"""
+        SELECT {geohash_sql('lat', 'lng', 4)} AS cell, make_date(year, month, day) AS date,
                avg(avg_tmpr_c) FILTER (WHERE NOT isnan(avg_tmpr_c)) AS mean FROM weather GROUP BY ALL""").fetchall()
     means = {(cell, date): mean for cell, date, mean in known if cell and mean is not None}
     last = max(date for _, date, _ in known) - dt.timedelta(days=7)
