@@ -18,6 +18,7 @@ from cellwise.operators.filters import NORTH_ITALY, SAMPLE_DAY, Box, in_box, mat
 from cellwise.plans.enrichment import enrich
 from cellwise.plans.hotel_queries import hotel_reason, hotels_in_areas
 from cellwise.plans.place_queries import clean_directory
+from cellwise.plans.upkeep import refresh_enrichment
 from cellwise.plans.weather_queries import weather_reason
 from cellwise.sources.files import (read_hotels_csv, read_parquet, read_weather, write_by_day, write_csv,
                                     write_csv_by, write_day, write_parquet, write_parquet_by)
@@ -49,6 +50,16 @@ def enrich_weather_by_day_job(spark: SparkSession, hotels: str, weather: str, ga
     return write_day(result, output, day)
 
 
+def refresh_enriched_weather_job(spark: SparkSession, hotels: str, weather: str, gazetteer: str, output: str,
+                                 record: str) -> int:
+    """Bring a stored enrichment up to date after the hotels changed, joining only the cells concerned.
+
+    ``record`` is a folder of its own, in which the job notes the hotels that ``output`` was made from.
+    """
+    return refresh_enrichment(spark, read_hotels_csv(spark, hotels), read_weather(spark, weather),
+                              read_parquet(spark, gazetteer), output, record)
+
+
 def extract_hotels_job(spark: SparkSession, hotels: str, samples: str, box: Box = NORTH_ITALY,
                        country: str = "US", city: str = "Washington") -> int:
     """Distinct hotels in ``box`` or in (country, city) as one headered CSV in ``<samples>/hotels``."""
@@ -109,6 +120,7 @@ def weather_by_day_job(spark: SparkSession, weather: str, output: str) -> int:
 JOBS = {
     "enrich_weather": enrich_weather_job,
     "enrich_weather_by_day": enrich_weather_by_day_job,
+    "refresh_enriched_weather": refresh_enriched_weather_job,
     "extract_hotels": extract_hotels_job,
     "extract_weather": extract_weather_job,
     "export_country": export_country_job,

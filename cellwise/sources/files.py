@@ -150,11 +150,15 @@ def write_csv_by(df: DataFrame, path: str, column: str) -> int:
     return int(obs.get["rows"])
 
 
-def write_parquet_by(df: DataFrame, path: str, column: str) -> int:
-    """Write Parquet under one ``column=value`` folder per value; replace ``path``."""
+def write_parquet_by(df: DataFrame, path: str, column: str, keep_others: bool = False) -> int:
+    """Write Parquet under one ``column=value`` folder per value; replace ``path``.
+
+    With ``keep_others`` only the folders of values in ``df`` are replaced.
+    """
     obs = Observation(f"rows_{uuid.uuid4().hex}")
     (df.observe(obs, F.count(F.lit(1)).alias("rows"))
-       .write.mode("overwrite").partitionBy(column).parquet(path))
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+       .partitionBy(column).parquet(path))
     return int(obs.get["rows"])
 
 
