@@ -22,6 +22,7 @@ from cellwise.plans.upkeep import refresh_enrichment
 from cellwise.plans.weather_queries import weather_reason
 from cellwise.sources.files import (read_hotels_csv, read_parquet, read_weather, write_by_day, write_csv,
                                     write_csv_by, write_day, write_parquet, write_parquet_by)
+from cellwise.streaming.summaries import add_delivery
 
 
 def enrich_weather_job(spark: SparkSession, hotels: str, weather: str, gazetteer: str, output: str,
@@ -117,6 +118,11 @@ def weather_by_day_job(spark: SparkSession, weather: str, output: str) -> int:
     return write_by_day(read_weather(spark, weather), output)
 
 
+def summarize_weather_job(spark: SparkSession, weather: str, store: str, delivery: str) -> int:
+    """Add a delivery of weather to the daily summaries in ``store``; the same name again adds nothing twice."""
+    return add_delivery(spark, read_weather(spark, weather), store, delivery)
+
+
 JOBS = {
     "enrich_weather": enrich_weather_job,
     "enrich_weather_by_day": enrich_weather_by_day_job,
@@ -130,4 +136,5 @@ JOBS = {
     "validate_hotels": validate_hotels_job,
     "validate_weather": validate_weather_job,
     "weather_by_day": weather_by_day_job,
+    "summarize_weather": summarize_weather_job,
 }

@@ -173,10 +173,12 @@ def write_by_day(df: DataFrame, path: str) -> int:
 
     Dynamic partition overwrite makes the write idempotent: rerunning a day,
     or rerunning after a stop midway, leaves exactly one copy of that day,
-    and days absent from ``df`` keep whatever they held.
+    and days absent from ``df`` keep whatever they held.  Rows meet by day
+    first, as each task writes a file for every day it holds; adaptive
+    execution splits large days.
     """
     obs = Observation(f"rows_{uuid.uuid4().hex}")
-    (df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    (df.hint("rebalance", *DAY_COLUMNS).observe(obs, F.count(F.lit(1)).alias("rows"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*DAY_COLUMNS).parquet(path))
     return int(obs.get["rows"])
