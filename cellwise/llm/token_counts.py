@@ -1,9 +1,9 @@
 """Token counts of whole documents, without moving a word between machines.
 
 Two tiers answer the lookups inside each task.  The first is a broadcast table
-with the token counts of frequent pieces (words with their leading space).
-The second is a bounded cache in each worker process, filled by the tokenizer
-itself when a piece is missing from both.
+with the token counts of pieces (words with their leading space) that are
+frequent in a sample of the texts.  The second is a bounded cache in each worker
+process, filled by the tokenizer itself when a piece is missing from both.
 """
 
 from __future__ import annotations
@@ -17,22 +17,25 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwise.llm.tables import load, saved
+from cellwise.llm.tables import load
 from cellwise.llm.tokens import default_tokenizer, encoder, pieces
 
 #: A piece is frequent if it makes up this share of all pieces, so there are at most 50,000.
 FREQUENT_SHARE = 1 / 50_000
+#: A few million pieces, enough to tell the frequent ones; the number doesn't grow with the corpus.
+SAMPLED_TEXTS = 10_000
 _HELD_AT_ONCE = 400_000
 _LONGEST_PIECE = 64
 
 
-def frequent_pieces(docs: DataFrame, text: str = "text", share: float = FREQUENT_SHARE) -> list[str]:
-    """The pieces that make up at least ``share`` of all pieces of the corpus.
+def frequent_pieces(docs: DataFrame, text: str = "text", share: float = FREQUENT_SHARE,
+                    sampled: int = SAMPLED_TEXTS) -> list[str]:
+    """The pieces that make up at least ``share`` of all pieces of about ``sampled`` random texts.
 
-    Each task counts its own pieces and hands on those that reach half the
-    share among them, so what is shuffled stays a tiny part of the text.  A
-    piece that is common in a few tasks only may be missed; that costs time
-    later, never a wrong count.
+    Each task counts the pieces of its sampled texts, and the driver adds these
+    counts up, so no piece is shuffled.  Where a task holds many, it hands on
+    those that reach half the share.  A frequent piece that the sample misses
+    costs time later, never a wrong count.
     """
     def summary(seen: Counter, total: int) -> pa.RecordBatch:
         kept = {k: n for k, n in seen.items() if 2 * n >= share * total and len(k) <= _LONGEST_PIECE}
@@ -49,12 +52,14 @@ def frequent_pieces(docs: DataFrame, text: str = "text", share: float = FREQUENT
                 if len(seen) > _HELD_AT_ONCE:
                     yield summary(seen, total)
                     seen, total = Counter(), 0
-        yield summary(seen, total)
-
-    counts = saved(docs.where(F.col(text).isNotNull()).select(text).mapInArrow(count, "piece string, n long")
-                   .groupBy("piece").agg(F.sum("n").alias("n")))
-    total = counts.where(F.col("piece").isNull()).agg(F.sum("n")).first()[0] or 0
-    return [r.piece for r in counts.where(F.col("piece").isNotNull() & (F.col("n") >= share * total)).collect()]
+        if total:
+            yield summary(seen, total)
+
+    texts = docs.sample(min(1.0, sampled / max(1, docs.count())), seed=1).where(F.col(text).isNotNull())
+    counts = texts.select(text).mapInArrow(count, "piece string, n long").toArrow().group_by("piece").aggregate([("n", "sum")])
+    found = dict(zip(counts["piece"].to_pylist(), counts["n_sum"].to_pylist()))
+    total = found.pop(None, 0)
+    return [piece for piece, n in found.items() if n >= share * total]
 
 
 class _Lengths(dict):

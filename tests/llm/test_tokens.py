@@ -51,6 +51,17 @@ def test_count_query_on_tables(spark, small_dir, plain):
         assert tuple(row)[1:] == (len((texts[row.doc_id] or "").encode()), n, n > 1024)
 
 
+def test_counting_shuffles_nothing(spark, small_dir):
+    plan = document_token_counts(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
+def test_frequent_pieces(spark):
+    docs = frame(spark, ["a the b", "c the d", None, "", "the the the"])
+    assert set(frequent_pieces(docs, share=0.5)) == {"the"}
+    assert frequent_pieces(docs.limit(0)) == []
+
+
 def check_packing(rows, texts, plain, window):
     ids = {i: np.array([*plain(t), 1], "<u4") for i, t in texts.items()}
     seen, sequences = defaultdict(int), defaultdict(list)
