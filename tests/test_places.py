@@ -9,12 +9,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cellwise.functions.geohash import geohash_sql
+from cellwise.functions.geohash import geohash_sql, with_geohash
 from cellwise.operators.clustering import density_groups
 from cellwise.plans import enrichment as en
 from cellwise.plans import outlook_queries as oq
 from cellwise.plans import place_queries as plq
+from cellwise.plans import tables
 from cellwise.plans.jobs import JOBS
+from cellwise.plans.weather_queries import cell_daily_of
 from cellwise.sources.files import HOTEL_COLUMNS, read_csv_text, read_hotels_csv, write_csv
 from helpers import assert_same_rows, duck_for
 
@@ -136,3 +138,26 @@ def test_hotels_that_differ_in_text_only_count_once(spark, small_dir, tmp_path):
     daily = en.hotel_daily_weather(spark, str(tmp_path))
     per_day = daily.groupBy("year", "month", "day").count().select("count").distinct().collect()
     assert [r[0] for r in per_day] == [2]
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_weather_of_stays(spark, request, folder):
+    """Made-up stays: several for a hotel, overlapping, long, backwards, and of an unknown hotel."""
+    tables_dir = request.getfixturevalue(folder)
+    directory = plq.clean_hotel_directory(spark, tables_dir).checkpoint()
+    weather, rng = tables.weather(spark, tables_dir), random.Random(4)
+    places = {r.Id: r.cell for r in with_geohash(directory, "cell", "Latitude", "Longitude", 4).collect()}
+    daily = {(r.cell, dt.date(r.year, r.month, r.day)): r.avg_tmpr_c for r in cell_daily_of(weather).collect() if r.avg_tmpr_c is not None}
+    stays = [(i, n, (a := dt.date(2017, 7, 25) + dt.timedelta(rng.randrange(90))), a + dt.timedelta(rng.randrange(-1, 40)))
+             for i in [*places, "nobody"] for n in range(3)]
+    frame = spark.createDataFrame(stays, "Id string, stay_no int, arrival date, departure date")
+    got = {(r.Id, r.stay_no): r for r in plq.weather_of_stays(frame, directory, weather).collect()}
+    assert len(got) == len(stays)
+    for i, n, arrival, departure in stays:
+        known = [daily.get((places.get(i), arrival + dt.timedelta(d))) for d in range((departure - arrival).days + 1)]
+        values, row = [t for t in known if t is not None], got[i, n]
+        assert row.days_known == len(values)
+        assert row.avg_c == (pytest.approx(sum(values) / len(values)) if values else None)
+        ends = known and None not in (known[0], known[-1])
+        assert row.change_c == (pytest.approx(known[-1] - known[0]) if ends else None)
+    assert any(r.change_c for r in got.values())
