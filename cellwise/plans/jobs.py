@@ -22,6 +22,7 @@ from cellwise.plans.upkeep import refresh_enrichment
 from cellwise.plans.weather_queries import weather_reason
 from cellwise.sources.files import (read_hotels_csv, read_parquet, read_weather, write_by_day, write_csv,
                                     write_csv_by, write_day, write_parquet, write_parquet_by)
+from cellwise.streaming.deliveries import take_in
 from cellwise.streaming.summaries import add_delivery
 
 
@@ -123,6 +124,11 @@ def summarize_weather_job(spark: SparkSession, weather: str, store: str, deliver
     return add_delivery(spark, read_weather(spark, weather), store, delivery)
 
 
+def ingest_weather_job(spark: SparkSession, feed: str, store: str) -> int:
+    """Take the files of a feed that ``store`` lacks into its tables of latest readings, bad rows and files."""
+    return take_in(spark, read_parquet(spark, feed), store)
+
+
 JOBS = {
     "enrich_weather": enrich_weather_job,
     "enrich_weather_by_day": enrich_weather_by_day_job,
@@ -137,4 +143,5 @@ JOBS = {
     "validate_weather": validate_weather_job,
     "weather_by_day": weather_by_day_job,
     "summarize_weather": summarize_weather_job,
+    "ingest_weather": ingest_weather_job,
 }

@@ -139,25 +139,31 @@ def weather_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 WEATHER_DEDUP_SQL = f"SELECT DISTINCT {_W_COLS} FROM weather"
 
 
-def latest_per_point_day(weather: DataFrame) -> DataFrame:
-    """One row per (lat, lng, year, month, day): the last to arrive.
+def arrival_order() -> Column:
+    """A row's place among the readings of its point and day: the last to arrive is the least.
 
     Ties on ``received_at`` go to the smaller Celsius, then Fahrenheit
-    reading, with null and NaN after numbers.  The winner is a ``min`` over a
-    struct that orders the rows this way, so it is found with partial
-    aggregation; a point reporting many times a day costs one row per task.
+    reading, with null and NaN after numbers.
     """
     def bad(c: str) -> Column:
         return F.col(c).isNull() | F.isnan(F.col(c))
 
-    order = F.struct(
+    return F.struct(
         (-F.unix_micros("received_at")).alias("k0"),
         bad("avg_tmpr_c").alias("k1"), F.col("avg_tmpr_c").alias("k2"),
         bad("avg_tmpr_f").alias("k3"), F.col("avg_tmpr_f").alias("k4"),
         *[F.col(c) for c in WEATHER_COLUMNS if c not in ("lat", "lng", "year", "month", "day")],
     )
+
+
+def latest_per_point_day(weather: DataFrame) -> DataFrame:
+    """One row per (lat, lng, year, month, day): the last to arrive (see :func:`arrival_order`).
+
+    The winner is a ``min`` over a struct, so it is found with partial
+    aggregation; a point reporting many times a day costs one row per task.
+    """
     w = weather.where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
-    best = w.groupBy("lat", "lng", "year", "month", "day").agg(F.min(order).alias("__w"))
+    best = w.groupBy("lat", "lng", "year", "month", "day").agg(F.min(arrival_order()).alias("__w"))
     return best.select(*[F.col(c) if c in ("lat", "lng", "year", "month", "day") else F.col(f"__w.{c}")
                          for c in WEATHER_COLUMNS])
 

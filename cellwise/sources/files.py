@@ -107,11 +107,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def stored_days(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame | None:
     """The part of a table laid out by day that covers the days of ``rows``; None if there is no table yet.
 
-    The days are listed first, so that only their folders are read.
+    The days are listed first, so that only their folders are read.  Days with
+    a missing part count as one.
     """
     if not path_exists(spark, path):
         return None
-    number = F.col("year") * 10000 + F.col("month") * 100 + F.col("day")
+    number = F.coalesce(F.col("year") * 10000 + F.col("month") * 100 + F.col("day"), F.lit(-1))
     days = [r[0] for r in rows.select(number).distinct().collect()]
     return spark.read.parquet(path).where(number.isin(days))
 
@@ -150,8 +151,8 @@ def write_csv_by(df: DataFrame, path: str, column: str) -> int:
     return int(obs.get["rows"])
 
 
-def write_parquet_by(df: DataFrame, path: str, column: str, keep_others: bool = False) -> int:
-    """Write Parquet under one ``column=value`` folder per value; replace ``path``.
+def write_parquet_by(df: DataFrame, path: str, column: str | list[str], keep_others: bool = False) -> int:
+    """Write Parquet under one ``column=value`` folder per value (nested for several columns); replace ``path``.
 
     With ``keep_others`` only the folders of values in ``df`` are replaced.
     """
