@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwise.llm.tables import load, saved
-from cellwise.llm.words import NOT_ALPHANUMERIC, HashSet, WordHasher, sequence_hashes
+from cellwise.llm.words import NOT_ALPHANUMERIC, HashSet, WordHasher, sequence_hashes, sequence_hashes_at
 
 WINDOW = 13
 GRAM = 5
@@ -82,7 +82,7 @@ class BenchmarkIndex:
             if length not in self._windows or not len(at):
                 continue
             values, items = self._windows[length]
-            hashes = sequence_hashes(words, length)[at]
+            hashes = sequence_hashes_at(words, length, at)
             low, high = np.searchsorted(values, hashes), np.searchsorted(values, hashes, side="right")
             hit = at[high > low]
             np.add.at(covered, hit, 1)
@@ -108,24 +108,26 @@ def benchmark_passes(benchmark: DataFrame, item: str = "item_id", text: str = "t
 
 
 def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
-                        item_text: str = "text", window: int = WINDOW, bytes_in_a_pass: int = _BYTES_IN_A_PASS) -> DataFrame:
-    """All ``docs`` with a column ``found``: n_words, runs (start, end) of hit words, and the items they come from.
+                        item_text: str = "text", window: int = WINDOW, bytes_in_a_pass: int = _BYTES_IN_A_PASS,
+                        out: str = "found") -> DataFrame:
+    """All ``docs`` with a column ``out``: n_words, runs (start, end) of hit words, and the items they come from.
 
     Runs of one pass are merged; those of several passes may overlap.  Null
     and empty texts have no words.  Items without a name still hit, but aren't
-    listed; an item without words hits nothing.
+    listed; an item without words hits nothing.  A column that is already
+    named ``out`` is replaced.
     """
     spark = docs.sparkSession
     found = None
     for items in benchmark_passes(benchmark, item, item_text, bytes_in_a_pass):
         find = _finder(spark.sparkContext.broadcast(BenchmarkIndex(items, window)))
         if found is None:
-            docs, found = docs.withColumn("found", find(text)), F.col("found")
+            docs, found = docs.withColumn(out, find(text)), F.col(out)
             continue
         docs = saved(docs).withColumn("__more", find(text))
-        docs = docs.withColumn("found", F.struct(
-            F.col("found.n_words").alias("n_words"), F.concat("found.runs", "__more.runs").alias("runs"),
-            F.array_distinct(F.concat("found.items", "__more.items")).alias("items"))).drop("__more")
+        docs = docs.withColumn(out, F.struct(
+            found["n_words"].alias("n_words"), F.concat(found["runs"], "__more.runs").alias("runs"),
+            F.array_distinct(F.concat(found["items"], "__more.items")).alias("items"))).drop("__more")
     return docs
 
 
@@ -149,12 +151,25 @@ def covered_words(runs: str) -> Column:
         lambda done: done["total"])
 
 
+def _notable(n_hit: Column, n_words: Column, share: int) -> Column:
+    return (n_hit > 0) & (share * n_hit >= n_words)
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, share: int = 20) -> DataFrame:
-    """``docs`` with n_words, n_hit, items and contaminated: one word in ``share`` or more is hit."""
-    return (with_benchmark_hits(docs, benchmark)
-            .withColumns({"n_words": F.col("found.n_words"), "n_hit": covered_words("found.runs"),
-                          "items": F.array_sort("found.items")}).drop("found")
-            .withColumn("contaminated", (F.col("n_hit") > 0) & (share * F.col("n_hit") >= F.col("n_words"))))
+    """``docs`` with n_words, n_hit, items and contaminated: one word in ``share`` or more is hit.
+
+    Columns of ``docs`` with these names are replaced.
+    """
+    return (with_benchmark_hits(docs, benchmark, out="__found")
+            .withColumns({"n_words": F.col("__found.n_words"), "n_hit": covered_words("__found.runs"),
+                          "items": F.array_sort("__found.items")}).drop("__found")
+            .withColumn("contaminated", _notable(F.col("n_hit"), F.col("n_words"), share)))
+
+
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, share: int = 20) -> DataFrame:
+    """The ``docs`` of which less than one word in ``share`` is hit, with the columns they came with."""
+    found = with_benchmark_hits(docs, benchmark, out="__found")
+    return found.where(~_notable(covered_words("__found.runs"), F.col("__found.n_words"), share)).drop("__found")
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -94,6 +94,15 @@ def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return mixed((sums[length:] - sums[:n]) * inverse[:n])
 
 
+def sequence_hashes_at(words: np.ndarray, length: int, starts: np.ndarray) -> np.ndarray:
+    """The values of :func:`sequence_hashes` at ``starts`` alone, without hashing the rest."""
+    powers, _ = _word_powers(length)
+    sums = np.zeros(len(starts), np.uint64)
+    for k in range(length):
+        sums += words[starts + k] * powers[k]
+    return mixed(sums)
+
+
 class HashSet:
     """A set of hashes that tells which values of a long array belong to it."""
 

@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from cellwise.llm.decontamination import benchmark_contamination, contaminated, with_benchmark_hits
+from cellwise.llm.decontamination import benchmark_contamination, contaminated, with_benchmark_hits, without_contaminated
 from cellwise.llm.line_dedup import documents_without_boilerplate, drop_boilerplate
 from cellwise.llm.quality import document_quality, fit, with_scores
 
@@ -63,6 +63,11 @@ def test_contamination_of_odd_texts(spark, in_a_pass):
     assert {i: (n, len(names)) for i, (n, names) in got.items()} == {i: (w[0], w[2]) for i, w in want.items()}
     assert {r.doc_id: (r.n_words, r.n_hit, r.contaminated) for r in contaminated(docs, bench).collect()} == {
         i: (w[0], w[1], w[4]) for i, w in want.items()}
+    # Columns named like those of the results keep their values in documents that stay.
+    named = docs.selectExpr("*", "'a' AS found", "'b' AS items", "'c' AS n_words", "'d' AS n_hit")
+    assert sorted(map(tuple, without_contaminated(named, bench).drop("text").collect())) == [
+        (i, "a", "b", "c", "d") for i, w in sorted(want.items()) if not w[4]]
+    assert contaminated(named, bench).where("contaminated").count() == sum(w[4] for w in want.values())
     assert contaminated(docs, bench.limit(0)).where("n_hit > 0").count() == 0
     assert contaminated(docs.limit(0), bench).count() == 0
 
