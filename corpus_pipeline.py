@@ -40,8 +40,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no notable part of a benchmark."""
-    checked = decontamination.contaminated(docs, load(spark, sf_dir, "benchmark"))
-    return checked.where(~F.col("contaminated")).select(docs.columns)
+    return decontamination.without_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
