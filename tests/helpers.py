@@ -80,3 +80,21 @@ def assert_same_rows(spark_df, duck_rel, columns=None):
         only_duck = list((b - a).items())[:5]
         raise AssertionError(f"{sum(a.values())} vs {sum(b.values())} rows; "
                              f"only in Spark: {only_spark}; only in DuckDB: {only_duck}")
+
+
+def broadcasts_after_explode(df) -> int:
+    """Broadcasts in the plan of ``df`` that hold rows multiplied by an explode."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    found = 0
+    for i, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            end = next((j for j in range(i + 1, len(lines)) if depth[j] <= depth[i]), len(lines))
+            found += any("Generate explode" in below for below in lines[i + 1:end])
+    return found
+
+
+def stored(df, path):
+    """``df`` read back from Parquet files, whose size the planner knows."""
+    df.write.parquet(str(path))
+    return df.sparkSession.read.parquet(str(path))

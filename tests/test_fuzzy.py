@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+from helpers import broadcasts_after_explode, stored
+
 from cellwise.operators.geocoding import fuzzy_geocode
 
 HOTELS = "Id string, Name string, Country string, City string, Address string, Latitude string, Longitude string"
@@ -115,3 +117,12 @@ def test_fuzzy_tier_equals_brute_force(spark):
                   for r in fuzzy_geocode(h, g, 2).collect())
     assert got == expected
     assert any(t == 2 for _, _, t, _ in got)
+
+
+def test_variants_are_never_broadcast(spark, tmp_path):
+    # Made-up addresses, one of them misspelled.
+    hotels = spark.createDataFrame([("1", "A", "IT", "Milan", "10 Via Rima", None, None)], HOTELS)
+    gaz = spark.createDataFrame([("10 Via Roma, Milan, IT", 0, 45.1, 9.1)], GAZ)
+    found = fuzzy_geocode(stored(hotels, tmp_path / "hotels"), stored(gaz, tmp_path / "gazetteer"))
+    assert broadcasts_after_explode(found) == 0
+    assert found.first()["match_kind"] == "fuzzy"
