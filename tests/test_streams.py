@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from cellwise.plans import jobs, tables
 from cellwise.plans import weather_queries as wq
 from cellwise.sources.files import WEATHER_COLUMNS, path_exists, read_weather, write_day
-from cellwise.streaming.weather_streams import read_cell_daily, stream_cell_daily_temperature, stream_weather_dedup
+from cellwise.streaming.weather_streams import (read_cell_daily, stream_cell_daily_temperature, stream_enrich_weather,
+                                                 stream_weather_dedup)
 
 
 @pytest.fixture
@@ -99,3 +100,10 @@ def test_days_without_positions_have_no_points(spark, weather, tmp_path):
     weather.withColumn("lat", F.when(F.col("day") != 5, F.col("lat"))).write.parquet(str(tmp_path / "weather.parquet"))
     found = {r.day: r.points_est for r in wq.approx_distinct_points_per_day(spark, str(tmp_path)).collect()}
     assert found[5] == 0 and found[6] > 0
+
+
+def test_one_arriving_file_is_enriched_by_many_tasks(spark, weather, small_dir, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    weather.coalesce(1).write.parquet(src)
+    stream_enrich_weather(spark, src, tables.hotels(spark, small_dir), tables.gazetteer(spark, small_dir), out, str(tmp_path / "ck"))
+    assert len(spark.read.parquet(out).inputFiles()) > 1
