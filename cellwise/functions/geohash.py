@@ -59,18 +59,28 @@ def axis_index(x: Column, span: float, bits: int) -> Column:
     return F.when(x.isNotNull() & ~F.isnan(x), idx)
 
 
+# Digits of Spark's conv() in base 32, position for position with ALPHABET.
+_CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+
+
+def _spread_bits(idx: Column) -> Column:
+    """``idx`` with a zero bit before each of its bits: its binary digits read in base 4.
+
+    No axis has more than 30 bits.  Rows outside the grid may pass here before a filter drops them.
+    """
+    return F.conv(F.bin(idx.bitwiseAND(F.lit((1 << 30) - 1))), 4, 10).cast("long")
+
+
 def _encode(lng_idx: Column, lat_idx: Column, precision: int) -> Column:
-    layout = _bit_layout(precision)
-    chars = []
-    for c in range(precision):
-        value = None
-        for t in range(5):
-            axis, k = layout[5 * c + t]
-            src = lng_idx if axis == "lng" else lat_idx
-            term = F.shiftleft(F.shiftright(src, k).bitwiseAND(F.lit(1)), 4 - t)
-            value = term if value is None else value + term
-        chars.append(F.substr(F.lit(ALPHABET), value + 1, F.lit(1)))
-    return F.concat(*chars)
+    """Geohash text of two axis indices; null if either is null.
+
+    Each index is read once, so the generated code stays small.  Java never
+    compiles methods of more than 8,000 bytes, and a term for each bit made
+    such methods wherever a cell was computed.
+    """
+    lng, lat = _spread_bits(lng_idx), _spread_bits(lat_idx)
+    code = lng * 2 + lat if precision % 2 == 0 else lng + lat * 2
+    return F.translate(F.lpad(F.conv(code.cast("string"), 10, 32), precision, "0"), _CONV_DIGITS, ALPHABET)
 
 
 def geohash(lat: Column | str, lng: Column | str, precision: int = 4) -> Column:
@@ -106,13 +116,7 @@ def with_geohash(df: DataFrame, out: str, lat: str | Column, lng: str | Column,
     i_lng, i_lat = f"__{out}_lng_idx", f"__{out}_lat_idx"
     staged = df.withColumns({i_lng: axis_index(lo, 360.0, lng_bits),
                              i_lat: axis_index(la, 180.0, lat_bits)})
-    hashed = F.when(F.col(i_lng).isNotNull() & F.col(i_lat).isNotNull(),
-                    _encode(F.col(i_lng), F.col(i_lat), precision))
-    return staged.withColumn(out, hashed).drop(i_lng, i_lat)
-
-
-# Digits of Spark's conv() in base 32, position for position with ALPHABET.
-_CONV_DIGITS = "0123456789abcdefghijklmnopqrstuv"
+    return staged.withColumn(out, _encode(F.col(i_lng), F.col(i_lat), precision)).drop(i_lng, i_lat)
 
 
 def cell_code(cell: Column | str) -> Column:

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from cellwise.operators.cells import join_on_cell
 from cellwise.plans import enrichment as en
 from cellwise.plans import tables
+from cellwise.sources.files import GAZETTEER_SCHEMA, HOTEL_SCHEMA, WEATHER_SCHEMA
 
 
 def _plan(df) -> str:
@@ -108,3 +112,30 @@ def test_fuzzy_geocoding_has_no_all_pairs_join(spark, small_dir):
     plan = _plan(fuzzy_geocode(tables.hotels(spark, small_dir), tables.gazetteer(spark, small_dir)))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.fixture(scope="module")
+def one_hotel_dir(spark, tmp_path_factory):
+    """Tables with one made-up hotel, one reading in its cell and one elsewhere."""
+    folder = tmp_path_factory.mktemp("one-hotel")
+    at = dt.datetime(2017, 8, 5, 12)
+    rows = {"hotels": ([("1", "Inn", "IT", "Milan", "Via A 1", "45.46", "9.19")], HOTEL_SCHEMA),
+            "weather": ([(lng, 45.46, 77.0, 25.0, "2017-08-05", 2017, 8, 5, at) for lng in (9.19, 50.0)], WEATHER_SCHEMA),
+            "gazetteer": ([("Via A 1, Milan, IT", 1, 45.46, 9.19)], GAZETTEER_SCHEMA)}
+    for name, (made_up, schema) in rows.items():
+        spark.createDataFrame(made_up, schema).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("query", [en.hotel_daily_weather])
+def test_joins_on_cells_run_as_compiled_code(spark, one_hotel_dir, query):
+    df, out = query(spark, one_hotel_dir), io.StringIO()
+    assert df.count() == 1
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        with contextlib.redirect_stdout(out):
+            query(spark, one_hotel_dir).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", out.getvalue())]
+    assert sizes and max(sizes) <= 8000  # Java only interprets longer methods
