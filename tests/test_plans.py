@@ -127,7 +127,7 @@ def one_hotel_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("query", [en.hotel_daily_weather, en.hotel_monthly_weather])
+@pytest.mark.parametrize("query", [en.hotel_daily_weather, en.hotel_monthly_weather, en.weather_with_hotels])
 def test_joins_on_cells_run_as_compiled_code(spark, one_hotel_dir, query):
     df, out = query(spark, one_hotel_dir), io.StringIO()
     assert df.count() == 1
