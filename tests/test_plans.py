@@ -10,7 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cellwise.operators.cells import join_on_cell
+from cellwise.operators.cells import join_on_cell, pair_on_cell
 from cellwise.plans import enrichment as en
 from cellwise.plans import tables
 from cellwise.sources.files import GAZETTEER_SCHEMA, HOTEL_SCHEMA, WEATHER_SCHEMA
@@ -74,6 +74,19 @@ def test_salted_join_spreads_rows_without_a_partner(spark):
         assert max(r["count"] for r in parts if r["lc"] == cell) < 500
 
 
+def test_pairs_keep_a_right_row_over_a_run(spark):
+    # Made-up rows: a busy cell, one without partners, and rows without a cell.
+    left = spark.range(1000).select(F.when(F.col("id") < 900, F.lit("hot")).when(F.col("id") < 950, F.lit("far")).alias("lc"),
+                                    F.col("id").alias("lid"))
+    right = spark.createDataFrame([("hot", i) for i in range(20)] + [("near", 20), (None, 21)], "rc string, rid long")
+    want = left.join(right, left["lc"] == right["rc"], "left")
+    for rows_per_piece in (1_000_000, 5_000):
+        out = pair_on_cell(left, right, "lc", "rc", broadcast_limit=0, rows_per_piece=rows_per_piece)
+        assert out.exceptAll(want).count() == 0 and want.exceptAll(out).count() == 0
+        order = [r["rid"] for r in out.where(F.col("lc") == "hot").collect()]
+        assert len(order) == 18_000 and sum(a != b for a, b in zip(order, order[1:])) == 19
+
+
 def test_day_filter_prunes_partition_folders(spark, small_dir, tmp_path):
     from cellwise.operators.filters import SAMPLE_DAY, on_day
     from cellwise.sources.files import read_weather, write_by_day
