@@ -161,3 +161,12 @@ def test_weather_of_stays(spark, request, folder):
         ends = known and None not in (known[0], known[-1])
         assert row.change_c == (pytest.approx(known[-1] - known[0]) if ends else None)
     assert any(r.change_c for r in got.values())
+
+
+def test_neighbour_check_shuffles_days_only_a_few_times(spark):
+    # Made-up readings on one line, of which one is far too warm.
+    daily = spark.range(40).select((F.col("id") / 100).alias("lat"), F.lit(7.0).alias("lng"), F.lit(17000).alias("__dn"),
+                                   F.when(F.col("id") == 5, 40.0).otherwise(15.0).alias("daily_c"))
+    found = oq.suspects(daily.checkpoint())
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 4
+    assert [r["lat"] for r in found.collect()] == [0.05]
