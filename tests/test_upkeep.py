@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellwise.operators.cells import pair_on_cell
 from cellwise.plans import tables
 from cellwise.plans.enrichment import enrich
 from cellwise.plans.upkeep import read_enrichment, refresh_enrichment
@@ -71,3 +72,13 @@ def _second_call_stops(stopped):
         calls.append(columns)
         return plain(self, *columns) if len(calls) == 1 else stopped()
     return partition_by
+
+
+def test_pairs_come_sorted_by_folder(spark):
+    hotels = spark.range(20).select(F.col("id").alias("hotel"), F.concat(F.lit("cell-"), F.col("id") % 5).alias("h_folder"))
+    rows = spark.range(100).select("id", F.coalesce(F.concat(F.lit("cell-"), F.col("id") % 10), F.lit("none")).alias("folder"))
+    pairs = pair_on_cell(rows, hotels, "folder", "h_folder", broadcast_limit=0)
+    assert pairs.count() == 50 * 4 + 50 and pairs.where("folder != h_folder").isEmpty()
+    # Writing by folder asks for this order, which the join leaves already.
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (pairs, pairs.sortWithinPartitions("folder"))]
+    assert plans[0].count("Sort [") == plans[1].count("Sort [") == 2
